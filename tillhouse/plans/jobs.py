@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillhouse.functions.calendar import as_date, text_range_prefilter
-from tillhouse.operators import analytics, warehouse
-from tillhouse.operators.clean import clean_table
-from tillhouse.sources.tables import read_table
+from tillhouse.operators import analytics, checks, star, warehouse
+from tillhouse.operators import clean as clean_ops
+from tillhouse.operators.clean import clean_table, clean_tables
+from tillhouse.schema import TABLES
+from tillhouse.plans import build, etl
+from tillhouse.sources import layers
+from tillhouse.sources.tables import read_source_tables, read_table
 
 DEFAULT_START = dt.date(2023, 1, 1)
 DEFAULT_END = dt.date(2024, 12, 31)
@@ -158,3 +162,310 @@ def fact_sales_item(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.fact_returns(cleaned(spark, source_dir, "sales_returns"))
+
+
+# ---------------------------------------------------------------- cleaning
+
+
+def raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return read_source_tables(spark, source_dir)
+
+
+def all_cleaned(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return clean_tables(read_source_tables(spark, source_dir))
+
+
+def clean_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean all eight tables; returns the cleaned receipts, one row per source row."""
+    return all_cleaned(spark, source_dir)["sales_transactions"]
+
+
+def coerce_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipt dates parsed by the ISO rule, beside the untouched receipt id."""
+    raw = read_table(spark, source_dir, "sales_transactions")
+    return clean_ops.coerce_dates(raw, ["transaction_date"]).select("transaction_id", "transaction_date")
+
+
+def normalize_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five id columns of the returns as canonical integer text."""
+    raw = read_table(spark, source_dir, "sales_returns")
+    ids = ["return_id", "transaction_id", "item_id", "customer_id", "product_id"]
+    return clean_ops.normalize_ids(raw.select(*ids))
+
+
+def normalize_phone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer phones reduced to integer text."""
+    raw = read_table(spark, source_dir, "customers")
+    return clean_ops.normalize_phone(raw).select("customer_id", "phone")
+
+
+def parse_booleans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product active flags as booleans."""
+    raw = read_table(spark, source_dir, "products")
+    return clean_ops.parse_booleans(raw).select("product_id", "is_active")
+
+
+def coerce_numerics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line quantities and amounts as exact numbers."""
+    raw = read_table(spark, source_dir, "sales_items")
+    return clean_ops.coerce_numerics(raw, TABLES["sales_items"]).select(
+        "item_id", "quantity", "unit_price", "line_total"
+    )
+
+
+def apply_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products extracted without stock and active flag get the declared defaults."""
+    raw = read_table(spark, source_dir, "products").drop("stock_quantity", "is_active")
+    return clean_ops.apply_defaults(raw, TABLES["products"]).select("product_id", "stock_quantity", "is_active")
+
+
+def normalize_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipt times as HH:mm:ss, accepting the elapsed-time form."""
+    raw = read_table(spark, source_dir, "sales_transactions")
+    return clean_ops.normalize_times(raw).select("transaction_id", "transaction_time")
+
+
+# ---------------------------------------------------------------- checks
+
+
+def check_required(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_required(spark, raw_tables(spark, source_dir))
+
+
+def check_pk_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_pk_nulls(all_cleaned(spark, source_dir))
+
+
+def check_pk_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_pk_duplicates(all_cleaned(spark, source_dir))
+
+
+def check_fk_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_fk_orphans(all_cleaned(spark, source_dir))
+
+
+def check_line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_line_totals(cleaned(spark, source_dir, "sales_items"))
+
+
+def validate_tables(spark: SparkSession, source_dir: str, raise_on_failure: bool = False) -> DataFrame:
+    """The 28-check gate report. With ``raise_on_failure`` a failing gate raises
+    one error naming the number of failing checks, after all checks ran."""
+    return checks.validate_tables(all_cleaned(spark, source_dir), raise_on_failure=raise_on_failure)
+
+
+def check_transaction_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_transaction_totals(
+        cleaned(spark, source_dir, "sales_transactions"), cleaned(spark, source_dir, "sales_items")
+    )
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_not_null(all_cleaned(spark, source_dir))
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_unique(all_cleaned(spark, source_dir))
+
+
+def check_unique_casefold(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_unique_casefold(all_cleaned(spark, source_dir))
+
+
+def check_row_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_row_rules(all_cleaned(spark, source_dir))
+
+
+def check_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values that do not fit their declared domain, before cleaning."""
+    return checks.check_domains(raw_tables(spark, source_dir))
+
+
+def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.quality_summary(all_cleaned(spark, source_dir))
+
+
+def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.source_row_counts(raw_tables(spark, source_dir))
+
+
+def voucher_redemption_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.voucher_redemption_audit(
+        cleaned(spark, source_dir, "voucher_redemptions"), cleaned(spark, source_dir, "vouchers")
+    )
+
+
+# ---------------------------------------------------------------- storage
+
+
+def job_lake(spark: SparkSession, source_dir: str, job: str, lake_dir: str | None = None) -> str:
+    """The lake folder a job writes to: its own folder under the shared one by default."""
+    return lake_dir or f"{layers.default_lake(spark, source_dir)}/{job}"
+
+
+def run_etl(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, raise_on_failure: bool = False
+) -> DataFrame:
+    """Extract, clean, gate and load the raw layer; returns the gate report.
+
+    The raw layer is written only when all 28 checks pass; otherwise nothing
+    is written and, with ``raise_on_failure``, the job fails naming the
+    number of failing checks.
+    """
+    lake = job_lake(spark, source_dir, "run_etl", lake_dir)
+    return etl.run_etl(spark, raw_tables(spark, source_dir), lake, raise_on_failure=raise_on_failure)
+
+
+def load_raw(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Replace every raw-layer table with its cleaned rows and confirm the counts."""
+    lake = job_lake(spark, source_dir, "load_raw", lake_dir)
+    return layers.load_raw(spark, all_cleaned(spark, source_dir), lake)
+
+
+def load_audit(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Rows sent against rows stored for a raw layer loaded from these sources."""
+    lake = job_lake(spark, source_dir, "load_audit", lake_dir)
+    cleaned_tables = all_cleaned(spark, source_dir)
+    layers.load_raw(spark, cleaned_tables, lake)
+    return layers.load_audit(spark, cleaned_tables, lake)
+
+
+def read_layer(
+    spark: SparkSession, source_dir: str, layer: str = "raw", name: str = "sales_returns",
+    lake_dir: str | None = None,
+) -> DataFrame:
+    """One stored table of a layer loaded from these sources, as written."""
+    lake = job_lake(spark, source_dir, "read_layer", lake_dir)
+    if not layers.is_complete(spark, layers.table_location(lake, layer, name)):
+        layers.load_raw(spark, all_cleaned(spark, source_dir), lake)
+    return layers.read_layer(spark, lake, layer, name)
+
+
+def rebuild_warehouse(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Load the cleaned raw layer, then rebuild the seven warehouse tables from it."""
+    lake = job_lake(spark, source_dir, "rebuild_warehouse", lake_dir)
+    layers.load_raw(spark, all_cleaned(spark, source_dir), lake)
+    return etl.rebuild_warehouse(spark, lake)
+
+
+def warehouse_row_counts(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Row counts of the seven stored warehouse tables after a rebuild."""
+    lake = job_lake(spark, source_dir, "warehouse_row_counts", lake_dir)
+    layers.load_raw(spark, all_cleaned(spark, source_dir), lake)
+    etl.rebuild_warehouse(spark, lake)
+    return etl.warehouse_row_counts(spark, lake)
+
+
+def resume_refresh(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, raise_on_failure: bool = False
+) -> DataFrame:
+    """Rerun the whole refresh over whatever an earlier stopped run left behind."""
+    lake = job_lake(spark, source_dir, "resume_refresh", lake_dir)
+    return etl.resume_refresh(spark, raw_tables(spark, source_dir), lake, raise_on_failure=raise_on_failure)
+
+
+def conform_raw_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Storage type of every source column, decided by its name."""
+    return layers.conform_raw_schema(spark, raw_tables(spark, source_dir))
+
+
+def write_partitioned(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store the three facts partitioned by month; rows per table and month."""
+    lake = job_lake(spark, source_dir, "write_partitioned", lake_dir)
+    facts = {
+        "fact_sales": fact_sales(spark, source_dir),
+        "fact_sales_item": fact_sales_item(spark, source_dir),
+        "fact_returns": fact_returns(spark, source_dir),
+    }
+    out = None
+    for name, df in facts.items():
+        path = layers.table_location(lake, layers.WAREHOUSE, f"{name}_by_month")
+        layers.write_partitioned(df, path, layers.FACT_DATE_COLUMNS[name], layers.FACT_KEYS[name])
+        counts = layers.partition_counts(spark, path, name)
+        out = counts if out is None else out.unionByName(counts)
+    return out
+
+
+def write_clustered(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store dimensions and facts sorted by their clustering columns."""
+    lake = job_lake(spark, source_dir, "write_clustered", lake_dir)
+    tables = {
+        "dim_customer": dim_customer(spark, source_dir),
+        "dim_product": dim_product(spark, source_dir),
+        "fact_sales": fact_sales(spark, source_dir),
+        "fact_sales_item": fact_sales_item(spark, source_dir),
+        "fact_returns": fact_returns(spark, source_dir),
+    }
+    rows = []
+    for name, df in tables.items():
+        cols = layers.CLUSTER_COLUMNS[name]
+        path = layers.table_location(lake, layers.WAREHOUSE, f"{name}_clustered")
+        n = layers.write_clustered(df, path, cols, dimension=name in layers.DIMENSIONS)
+        rows.append((name, n, ",".join(cols)))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, cluster_columns string")
+
+
+def quarantine_bad_rows(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Split sales lines into loadable and quarantined rows; returns the quarantine."""
+    lake = job_lake(spark, source_dir, "quarantine_bad_rows", lake_dir)
+    loadable, quarantined = checks.quarantine_bad_rows(
+        cleaned(spark, source_dir, "sales_items"),
+        cleaned(spark, source_dir, "sales_transactions"),
+        cleaned(spark, source_dir, "products"),
+    )
+    layers.ensure_namespace(spark, lake, layers.RAW)
+    layers.write_table(loadable, layers.table_location(lake, layers.RAW, "sales_items"))
+    layers.write_table(quarantined, layers.table_location(lake, layers.RAW, "sales_items_quarantine"))
+    return layers.read_layer(spark, lake, layers.RAW, "sales_items_quarantine")
+
+
+# ---------------------------------------------------------------- star schema
+
+
+def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.assign_surrogate_keys(all_cleaned(spark, source_dir))
+
+
+def star_dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.star_dim_store(cleaned(spark, source_dir, "sales_transactions"))
+
+
+def star_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.star_dim_customer(cleaned(spark, source_dir, "customers"))
+
+
+def star_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.star_dim_product(cleaned(spark, source_dir, "products"), cleaned(spark, source_dir, "categories"))
+
+
+def star_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.star_fact_sales(
+        cleaned(spark, source_dir, "sales_transactions"),
+        cleaned(spark, source_dir, "sales_items"),
+        star_dim_customer(spark, source_dir),
+    )
+
+
+def star_fact_sales_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.star_fact_sales_item(
+        cleaned(spark, source_dir, "sales_items"),
+        cleaned(spark, source_dir, "sales_transactions"),
+        star_dim_customer(spark, source_dir),
+        star_dim_product(spark, source_dir),
+    )
+
+
+def star_fact_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.star_fact_returns(
+        cleaned(spark, source_dir, "sales_returns"),
+        star_dim_customer(spark, source_dir),
+        star_dim_product(spark, source_dir),
+    )
+
+
+def build_star_schema(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, raise_on_collision: bool = False
+) -> DataFrame:
+    """Write the keyed star schema; rows and key collisions per table."""
+    lake = job_lake(spark, source_dir, "build_star_schema", lake_dir)
+    return build.build_star_schema(spark, all_cleaned(spark, source_dir), lake, raise_on_collision)
