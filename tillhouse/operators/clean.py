@@ -211,7 +211,14 @@ def clean_table(df: DataFrame, name: str, keep_text_ids: bool = False) -> DataFr
     """
     spec = TABLES[name]
     df = apply_defaults(df, spec)
-    flags = numeric_id_flags(df, [c.name for c in spec.columns if c.kind == "id" and c.name in df.columns])
+    ids = [c.name for c in spec.columns if c.kind == "id" and c.name in df.columns]
+    if df.isStreaming:
+        # A stream cannot be scanned ahead for the column-wide rule: numeric
+        # ids become integer text and any other id text is kept as it is.
+        flags = {c: True for c in ids}
+        keep_text_ids = True
+    else:
+        flags = numeric_id_flags(df, ids)
     exprs: list[Column] = []
     for c in spec.columns:
         if c.name not in df.columns:

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillhouse.functions.calendar import as_date, text_range_prefilter
-from tillhouse.operators import analytics, checks, star, warehouse
+from tillhouse.operators import analytics, approx, checks, forecast, identity, risk, star, warehouse
 from tillhouse.operators import clean as clean_ops
 from tillhouse.operators.clean import clean_table, clean_tables
 from tillhouse.schema import TABLES
 from tillhouse.plans import build, etl
 from tillhouse.sources import layers
 from tillhouse.sources.tables import read_source_tables, read_table
+from tillhouse.streaming import jobs as stream_jobs
 
 DEFAULT_START = dt.date(2023, 1, 1)
 DEFAULT_END = dt.date(2024, 12, 31)
@@ -469,3 +470,79 @@ def build_star_schema(
     """Write the keyed star schema; rows and key collisions per table."""
     lake = job_lake(spark, source_dir, "build_star_schema", lake_dir)
     return build.build_star_schema(spark, all_cleaned(spark, source_dir), lake, raise_on_collision)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_sales_metrics(
+    spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END, lake_dir: str | None = None
+) -> DataFrame:
+    """Monthly totals kept by a stream over the receipts in ``source_dir``.
+
+    Runs until every file present has been processed, then returns the
+    table the stream keeps. A rerun resumes from the saved progress.
+    """
+    lake = job_lake(spark, source_dir, "stream_sales_metrics", lake_dir)
+    out, ckpt = stream_jobs.job_paths(lake, "sales_metrics")
+    receipts = stream_jobs.read_table_stream(spark, source_dir, "sales_transactions")
+    stream_jobs.stream_sales_metrics(receipts, out, ckpt, start, end)
+    return stream_jobs.read_stream_output(spark, out).orderBy("month")
+
+
+def stream_product_returns(
+    spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END, lake_dir: str | None = None
+) -> DataFrame:
+    """Per-product returns totals kept by a stream over the returns in ``source_dir``."""
+    lake = job_lake(spark, source_dir, "stream_product_returns", lake_dir)
+    out, ckpt = stream_jobs.job_paths(lake, "product_returns")
+    returns = stream_jobs.read_table_stream(spark, source_dir, "sales_returns")
+    stream_jobs.stream_product_returns(returns, out, ckpt, start, end)
+    return stream_jobs.read_stream_output(spark, out)
+
+
+def stream_validate_lines(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Lines validated by a stream; returns the quarantine table it wrote."""
+    lake = job_lake(spark, source_dir, "stream_validate_lines", lake_dir)
+    out, ckpt = stream_jobs.job_paths(lake, "validate_lines")
+    lines = stream_jobs.read_table_stream(spark, source_dir, "sales_items")
+    stream_jobs.stream_validate_lines(
+        lines, cleaned(spark, source_dir, "sales_transactions"), cleaned(spark, source_dir, "products"), out, ckpt
+    )
+    return stream_jobs.read_validated(spark, out, "quarantine")
+
+
+# ---------------------------------------------------------------- dashboards and models
+
+
+def approx_monthly_customers(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Estimated distinct identified customers per month."""
+    return approx.approx_monthly_customers(_fact_sales_in_range(spark, source_dir, start, end), start, end)
+
+
+def approx_basket_percentiles(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Approximate median, 90th and 99th percentile receipt net amounts per month."""
+    return approx.approx_basket_percentiles(_fact_sales_in_range(spark, source_dir, start, end), start, end)
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer records grouped into people by shared email or phone."""
+    return identity.customer_identity_clusters(cleaned(spark, source_dir, "customers"))
+
+
+def revenue_forecast(
+    spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END, horizon: int = 6
+) -> DataFrame:
+    """Net revenue forecast for the months after the history ends."""
+    return forecast.revenue_forecast(_fact_sales_in_range(spark, source_dir, start, end), start, end, horizon)
+
+
+def return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sales line scored with its learned chance of being returned."""
+    return risk.return_risk_model(
+        fact_sales_item(spark, source_dir),
+        cleaned(spark, source_dir, "sales_transactions"),
+        cleaned(spark, source_dir, "products"),
+        cleaned(spark, source_dir, "customers"),
+        cleaned(spark, source_dir, "sales_returns"),
+    )

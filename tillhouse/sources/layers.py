@@ -23,6 +23,7 @@ from tillhouse.session import path_exists, shared_dir
 RAW = "raw"
 WAREHOUSE = "dw"
 STAR = "star"
+STREAMS = "streams"
 
 # Money columns a raw table stores as decimals, whatever table they come from.
 MONEY_COLUMNS = (
