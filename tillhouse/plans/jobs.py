@@ -20,8 +20,8 @@ from tillhouse.operators import analytics, approx, checks, forecast, identity, r
 from tillhouse.operators import clean as clean_ops
 from tillhouse.operators.clean import clean_table, clean_tables
 from tillhouse.schema import TABLES
-from tillhouse.plans import build, etl
-from tillhouse.sources import layers
+from tillhouse.plans import build, etl, report
+from tillhouse.sources import csv, layers
 from tillhouse.sources.tables import read_source_tables, read_table
 from tillhouse.streaming import jobs as stream_jobs
 
@@ -546,3 +546,42 @@ def return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
         cleaned(spark, source_dir, "customers"),
         cleaned(spark, source_dir, "sales_returns"),
     )
+
+
+# ---------------------------------------------------------------- reports
+
+
+def sql_table_functions(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Register the two analytics as SQL table functions; returns sales_metrics(start, end) via SQL."""
+    report.register_table_functions(
+        spark,
+        fact_sales(spark, source_dir),
+        fact_sales_item(spark, source_dir),
+        fact_returns(spark, source_dir),
+        dim_product(spark, source_dir),
+    )
+    return report.call_table_function(spark, "sales_metrics", start, end)
+
+
+def period_report(
+    spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END, lake_dir: str | None = None
+) -> DataFrame:
+    """Write the three report sections for one date range; one row per section."""
+    lake = job_lake(spark, source_dir, "period_report", lake_dir)
+    out = f"{lake}/reports/{as_date(start).isoformat()}_{as_date(end).isoformat()}"
+    return report.period_report(
+        spark,
+        _fact_sales_in_range(spark, source_dir, start, end),
+        _fact_sales_item_in_range(spark, source_dir, start, end),
+        _fact_returns_in_range(spark, source_dir, start, end),
+        dim_product(spark, source_dir),
+        start,
+        end,
+        out,
+    )
+
+
+def export_raw_csv(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Export each cleaned table as CSV text, one folder per table; rows written per table."""
+    lake = job_lake(spark, source_dir, "export_raw_csv", lake_dir)
+    return csv.export_tables(spark, all_cleaned(spark, source_dir), f"{lake}/csv")
