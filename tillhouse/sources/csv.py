@@ -8,7 +8,7 @@ breaks survive, and white space is never trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,9 +109,9 @@ def export_csv(df: DataFrame, path: str) -> int:
 
 
 def write_table_csv(df: DataFrame, path: str) -> int:
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-    return int(obs.get["rows"])
+    """Write ``df`` as CSV; returns the rows found when the files are read back."""
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    return df.sparkSession.read.options(**CSV_OPTIONS).csv(path).count()
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import as_date, month_start
@@ -51,16 +51,14 @@ def table_location(lake_dir: str, namespace: str, name: str) -> str:
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace the table at ``path`` with ``df``; returns the rows written.
 
-    Rows are counted by an observation on the write itself, so the count
-    costs no second pass over the data.
+    Rows are counted from the written files, whose Parquet footers carry the
+    row counts, so the count reads no data pages.
     """
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    return df.sparkSession.read.parquet(path).count()
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -94,14 +92,15 @@ def load_raw(
 ) -> DataFrame:
     """Replace each raw-layer table with its cleaned rows; confirm sent against stored.
 
-    One row per table: rows sent (observed during the write), rows stored
-    (read back), and whether they match.
+    One row per table: rows sent (counted from the cleaned table), rows
+    stored (read back after the write), and whether they match.
     """
     ensure_namespace(spark, lake_dir, RAW)
     rows = []
     for name, df in cleaned.items():
         path = table_location(lake_dir, RAW, name)
-        sent = write_table(df, path)
+        sent = df.count()
+        write_table(df, path)
         stored = read_stored(spark, path).count()
         rows.append((name, sent, stored, sent == stored))
     return spark.createDataFrame(
