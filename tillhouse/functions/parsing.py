@@ -36,12 +36,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed from the edges of values: space, tab, newline,
+# vertical tab, form feed and carriage return.
+EDGE_WHITESPACE = " \t\n\u000b\f\r"
+
+
 def strip_edges(c: Column | str) -> Column:
     """Remove all leading and trailing white space, carriage returns included.
 
-    ``trim`` only removes spaces, so a value ending in ``\\r`` would survive it.
+    ``trim`` only removes spaces, so a value ending in ``\\r`` would survive
+    it; ``btrim`` with the white-space characters does it without a regex.
     """
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(EDGE_WHITESPACE))
 
 
 def null_tokens_to_null(c: Column | str) -> Column:

@@ -13,9 +13,24 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has too few splits to use them.
+
+    An extract delivered as a few unsplittable files would otherwise be
+    parsed by a few tasks while the other cores idle. A large input already
+    has at least as many splits as cores and is returned untouched, so this
+    never adds a shuffle to big data. Filters and column pruning still reach
+    the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One source table as extracted (text values, integer ids)."""
-    return spark.read.parquet(table_path(source_dir, name))
+    return spread_small_input(spark.read.parquet(table_path(source_dir, name)))
 
 
 def read_source_tables(
