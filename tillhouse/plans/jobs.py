@@ -22,7 +22,7 @@ from tillhouse.operators.clean import clean_table, clean_tables
 from tillhouse.schema import TABLES
 from tillhouse.plans import build, etl, report
 from tillhouse.sources import csv, layers
-from tillhouse.sources.tables import read_source_tables, read_table
+from tillhouse.sources.tables import read_source_tables, read_table, spread_small_input
 from tillhouse.streaming import jobs as stream_jobs
 
 DEFAULT_START = dt.date(2023, 1, 1)
@@ -30,7 +30,7 @@ DEFAULT_END = dt.date(2024, 12, 31)
 
 
 def cleaned(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return clean_table(read_table(spark, source_dir, name), name)
+    return clean_table(read_table(spark, source_dir, name, spread=True), name)
 
 
 def cleaned_in_range(
@@ -45,7 +45,7 @@ def cleaned_in_range(
     raw = read_table(spark, source_dir, name)
     if isinstance(raw.schema[date_col].dataType, T.StringType):
         raw = raw.where(text_range_prefilter(date_col, as_date(start), as_date(end)))
-    return clean_table(raw, name)
+    return clean_table(spread_small_input(raw), name)
 
 
 # ---------------------------------------------------------------- analytics
@@ -172,8 +172,9 @@ def raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return read_source_tables(spark, source_dir)
 
 
-def all_cleaned(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return clean_tables(read_source_tables(spark, source_dir))
+def all_cleaned(spark: SparkSession, source_dir: str, spread: bool = False) -> dict[str, DataFrame]:
+    """All eight tables cleaned; ``spread`` for jobs that parse and write every column."""
+    return clean_tables(read_source_tables(spark, source_dir, spread=spread))
 
 
 def clean_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -320,7 +321,7 @@ def run_etl(
 def load_raw(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace every raw-layer table with its cleaned rows and confirm the counts."""
     lake = job_lake(spark, source_dir, "load_raw", lake_dir)
-    return layers.load_raw(spark, all_cleaned(spark, source_dir), lake)
+    return layers.load_raw(spark, all_cleaned(spark, source_dir, spread=True), lake)
 
 
 def load_audit(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -338,21 +339,21 @@ def read_layer(
     """One stored table of a layer loaded from these sources, as written."""
     lake = job_lake(spark, source_dir, "read_layer", lake_dir)
     if not layers.is_complete(spark, layers.table_location(lake, layer, name)):
-        layers.load_raw(spark, all_cleaned(spark, source_dir), lake)
+        layers.write_raw(spark, all_cleaned(spark, source_dir), lake)
     return layers.read_layer(spark, lake, layer, name)
 
 
 def rebuild_warehouse(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load the cleaned raw layer, then rebuild the seven warehouse tables from it."""
     lake = job_lake(spark, source_dir, "rebuild_warehouse", lake_dir)
-    layers.load_raw(spark, all_cleaned(spark, source_dir), lake)
+    layers.write_raw(spark, all_cleaned(spark, source_dir, spread=True), lake)
     return etl.rebuild_warehouse(spark, lake)
 
 
 def warehouse_row_counts(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Row counts of the seven stored warehouse tables after a rebuild."""
     lake = job_lake(spark, source_dir, "warehouse_row_counts", lake_dir)
-    layers.load_raw(spark, all_cleaned(spark, source_dir), lake)
+    layers.write_raw(spark, all_cleaned(spark, source_dir, spread=True), lake)
     etl.rebuild_warehouse(spark, lake)
     return etl.warehouse_row_counts(spark, lake)
 
@@ -584,4 +585,4 @@ def period_report(
 def export_raw_csv(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Export each cleaned table as CSV text, one folder per table; rows written per table."""
     lake = job_lake(spark, source_dir, "export_raw_csv", lake_dir)
-    return csv.export_tables(spark, all_cleaned(spark, source_dir), f"{lake}/csv")
+    return csv.export_tables(spark, all_cleaned(spark, source_dir, spread=True), f"{lake}/csv")

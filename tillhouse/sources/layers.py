@@ -108,6 +108,13 @@ def load_raw(
     )
 
 
+def write_raw(spark: SparkSession, cleaned: dict[str, DataFrame], lake_dir: str) -> None:
+    """Replace each raw-layer table with its cleaned rows, without the audit."""
+    ensure_namespace(spark, lake_dir, RAW)
+    for name, df in cleaned.items():
+        df.write.mode("overwrite").parquet(table_location(lake_dir, RAW, name))
+
+
 def load_audit(spark: SparkSession, cleaned: dict[str, DataFrame], lake_dir: str) -> DataFrame:
     """Compare each cleaned table's rows with the rows stored in the raw layer."""
     rows = []

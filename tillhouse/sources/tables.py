@@ -28,13 +28,18 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One source table as extracted (text values, integer ids)."""
-    return spread_small_input(spark.read.parquet(table_path(source_dir, name)))
+def read_table(spark: SparkSession, source_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One source table as extracted (text values, integer ids).
+
+    ``spread`` suits jobs that parse every column of every row; key-only
+    checks parse too little to pay for it.
+    """
+    df = spark.read.parquet(table_path(source_dir, name))
+    return spread_small_input(df) if spread else df
 
 
 def read_source_tables(
-    spark: SparkSession, source_dir: str, names: Iterable[str] = SOURCE_TABLES
+    spark: SparkSession, source_dir: str, names: Iterable[str] = SOURCE_TABLES, spread: bool = False
 ) -> dict[str, DataFrame]:
     """The named source tables, lazily; nothing is scanned until an action."""
-    return {name: read_table(spark, source_dir, name) for name in names}
+    return {name: read_table(spark, source_dir, name, spread) for name in names}
