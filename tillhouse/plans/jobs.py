@@ -485,7 +485,7 @@ def stream_sales_metrics(
     table the stream keeps. A rerun resumes from the saved progress.
     """
     lake = job_lake(spark, source_dir, "stream_sales_metrics", lake_dir)
-    out, ckpt = stream_jobs.job_paths(lake, "sales_metrics")
+    out, ckpt = stream_jobs.job_paths(lake, f"sales_metrics_{as_date(start)}_{as_date(end)}")
     receipts = stream_jobs.read_table_stream(spark, source_dir, "sales_transactions")
     stream_jobs.stream_sales_metrics(receipts, out, ckpt, start, end)
     return stream_jobs.read_stream_output(spark, out).orderBy("month")
@@ -496,7 +496,7 @@ def stream_product_returns(
 ) -> DataFrame:
     """Per-product returns totals kept by a stream over the returns in ``source_dir``."""
     lake = job_lake(spark, source_dir, "stream_product_returns", lake_dir)
-    out, ckpt = stream_jobs.job_paths(lake, "product_returns")
+    out, ckpt = stream_jobs.job_paths(lake, f"product_returns_{as_date(start)}_{as_date(end)}")
     returns = stream_jobs.read_table_stream(spark, source_dir, "sales_returns")
     stream_jobs.stream_product_returns(returns, out, ckpt, start, end)
     return stream_jobs.read_stream_output(spark, out)
