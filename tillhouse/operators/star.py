@@ -1,4 +1,4 @@
-"""Contract-model star schema: keyed dimensions and facts.
+"""Keyed star schema: dimensions and facts with surrogate and date keys.
 
 A surrogate key is the whole-number value of the natural id, so it is stable
 across rebuilds and needs no key table; an id that is not a whole number
