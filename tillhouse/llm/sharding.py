@@ -107,11 +107,13 @@ def assign_shards(
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).bitwiseAND(F.lit((1 << TEXT_BITS) - 1)).alias("text_hash"),
         *[c.cast("double").alias(f"d{i}") for i, c in enumerate(dimensions.values())],
+        F.lit(0).alias("node"),
+        F.lit(n_shards).alias("shards"),
     )
     n = len(dimensions)
     rows = stored(described, "document_sizes")
     total = rows.agg(F.sum("size")).first()[0] or 0
-    rows = _levels(rows, n).select("*", F.lit(0).alias("node"), F.lit(n_shards).alias("shards"))
+    rows = _levels(rows, n)
     group_limit = MAX_WHOLE_GROUP * total / n_shards
     id_hash = F.xxhash64("doc_id", F.lit("id")).bitwiseAND(F.lit((1 << ID_BITS) - 1))
     most = n_shards

@@ -34,6 +34,8 @@ MAX_FILE_BYTES = 1 << 30
 # Ranges this close are read together, up to this many bytes at once.
 MAX_GAP = 1 << 16
 MAX_READ = 1 << 23
+# Archive bytes that one task reads.
+TASK_BYTES = 1 << 24
 
 INDEX_SCHEMA = (
     "page_id long, url string, payload_digest string, record_type string, file string, offset long, length long"
@@ -161,9 +163,11 @@ def joined_ranges(rows: list[tuple[str, int, int]]) -> Iterator[tuple[str, int,
 
 def read_records(index: DataFrame) -> DataFrame:
     """The archive records that rows of an index name, with their payloads."""
+    # Index rows are far smaller than what they stand for, so tasks are counted by the bytes to read.
+    to_read = index.agg(F.sum("length")).first()[0] or 0
     ranges = (
         index.select("file", "offset", "length")
-        .repartitionByRange("file", "offset")
+        .repartitionByRange(max(1, -(-to_read // TASK_BYTES)), "file", "offset")
         .sortWithinPartitions("file", "offset")
     )
 
