@@ -86,14 +86,17 @@ def test_forecast_beats_flat_mean_on_held_out_months(spark, data_dir):
 
 def test_risk_model_beats_chance_on_held_out_lines(spark, data_dir):
     scored = jobs.return_risk_model(spark, f"{data_dir}/sf0.01").checkpoint()
-    assert scored.count() == jobs.fact_sales_item(spark, f"{data_dir}/sf0.01").count()
+    # Every line of the source is scored once, with or without a receipt.
+    lines = jobs.cleaned(spark, f"{data_dir}/sf0.01", "sales_items")
+    assert scored.groupBy("item_id").count().exceptAll(lines.groupBy("item_id").count()).isEmpty()
+    assert scored.count() == lines.count()
     assert risk.held_out_auc(scored) > 0.5
 
 
 def test_surrogate_keys(spark):
     df = spark.createDataFrame([("7",), ("7",), ("A7",), (None,)], "customer_id string")
     keys = [r[0] for r in df.select(star.surrogate_key("customer_id")).collect()]
-    assert keys[0] == keys[1] == 7 and keys[2] is not None and keys[3] is not None
+    assert keys[0] == keys[1] == 7 and keys[2] < 0 and keys[3] < 0 and keys[2] != keys[3]
 
 
 def test_star_facts_keep_row_counts(spark, data_dir):

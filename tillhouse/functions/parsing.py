@@ -25,9 +25,9 @@ DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 # A number as phones and ids are written: optional sign, digits, optional fraction.
 SIGNED_NUMBER_TEXT = r"^[+-]?([0-9]+)(?:\.([0-9]+))?$"
 # yyyy-MM-dd, optionally followed by a space and a time of day.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?\z"
 # HH:mm:ss, optionally in the '0 days HH:mm:ss' form of an elapsed time.
-TIME_TEXT = r"^(?:0 days )?(([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])$"
+TIME_TEXT = r"^(?:0 days )?(([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])\z"
 
 _PARSE_DECIMAL = "decimal(38,18)"
 

@@ -116,14 +116,15 @@ def sales_metrics(
 
 
 def _calendar_growth(monthly: DataFrame) -> DataFrame:
-    # Self-joins of the per-month table (bounded by the calendar) on shifted months.
-    prev = monthly.select(
-        F.add_months("month", 1).alias("month"), F.col("total_revenue").alias("previous_month_revenue")
-    )
-    prior = monthly.select(
-        F.add_months("month", 12).alias("month"), F.col("total_revenue").alias("prior_year_revenue")
+    # Looks the other month up by its distance in months, within the per-month table.
+    number = F.year("month") * 12 + F.month("month")
+
+    def months_ago(n: int) -> Column:
+        return F.max("total_revenue").over(Window.orderBy(number).rangeBetween(-n, -n))
+
+    out = monthly.select(
+        "*", months_ago(1).alias("previous_month_revenue"), months_ago(12).alias("prior_year_revenue")
     )
-    out = monthly.join(prev, "month", "left").join(prior, "month", "left")
     out = out.withColumns(
         {
             "mom_revenue_pct": pct_change(F.col("total_revenue"), F.col("previous_month_revenue")),
@@ -249,3 +250,48 @@ def returned_share(returns_by_cat: DataFrame) -> DataFrame:
         .orderBy(*returns_order())
         .drop("revenue_impact")
     )
+
+
+# ------------------------------------------------------------ daily totals
+
+
+def sales_by_day(fact_sales: DataFrame) -> DataFrame:
+    """Receipt totals per day, from which any date range can be added up."""
+    return fact_sales.groupBy(F.col("transaction_date").alias("day")).agg(
+        F.sum("net_amount").alias("net"),
+        F.sum("gross_amount").alias("gross"),
+        F.sum("discount_amount").alias("discount"),
+        F.sum("tax_amount").alias("tax"),
+        F.count(F.lit(1)).alias("receipts"),
+    )
+
+
+def category_activity_by_day(
+    dim_product: DataFrame, fact_sales_item: DataFrame, fact_returns: DataFrame
+) -> DataFrame:
+    """Units sold, units returned and processed refunds per category and day.
+
+    Every category of a product also has a row without a day, so that it is
+    found whatever the date range.
+    """
+    none, no_money = F.lit(0).cast("bigint"), F.lit(0).cast("decimal(14,2)")
+    refund = F.when(is_processed(F.col("refund_status")), F.col("refund_amount")).otherwise(no_money)
+    moves = fact_sales_item.select(
+        "product_id", F.col("transaction_date").alias("day"), F.col("quantity").alias("sold"),
+        none.alias("returned"), no_money.alias("refunded"),
+    ).unionByName(
+        fact_returns.select(
+            "product_id", F.col("return_date").alias("day"), none.alias("sold"),
+            F.col("return_quantity").alias("returned"), refund.alias("refunded"),
+        )
+    )
+    totals = [F.sum(c).alias(c) for c in ("sold", "returned", "refunded")]
+    categories = dim_product.select("product_id", "category_id", "category_name")
+    listed = categories.select(
+        "category_id", "category_name", F.lit(None).cast("date").alias("day"),
+        none.alias("sold"), none.alias("returned"), no_money.cast("decimal(24,2)").alias("refunded"),
+    ).distinct()
+    daily = moves.where(F.col("day").isNotNull()).groupBy("product_id", "day").agg(*totals)
+    return listed.unionByName(
+        categories.join(daily, "product_id").groupBy("category_id", "category_name", "day").agg(*totals)
+    )

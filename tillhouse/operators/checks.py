@@ -24,7 +24,6 @@ from tillhouse.functions.parsing import (
     parse_date,
     strip_edges,
 )
-from tillhouse.operators.joins import bounded_broadcast
 from tillhouse.schema import (
     REFERENCES,
     ROW_RULES,
@@ -409,7 +408,7 @@ def tag_line_problems(
         .distinct()
         .withColumn("_has_t", F.lit(True))
     )
-    known_products = bounded_broadcast(
+    known_products = (
         products.select(F.col("product_id").alias("_p"))
         .where(F.col("_p").isNotNull())
         .distinct()
@@ -432,7 +431,11 @@ def quarantine_bad_rows(
     sales_items: DataFrame, sales_transactions: DataFrame, products: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Split lines into (loadable rows, quarantined rows with their reason)."""
-    tagged = tag_line_problems(sales_items, sales_transactions, products)
+    return split_tagged_lines(tag_line_problems(sales_items, sales_transactions, products))
+
+
+def split_tagged_lines(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines without a ``reason`` as they are, and the ids and reasons of the others."""
     loadable = tagged.where(F.col("reason").isNull()).drop("reason")
     quarantined = tagged.where(F.col("reason").isNotNull()).select(
         "item_id", "transaction_id", "product_id", "reason"
@@ -449,8 +452,8 @@ def voucher_redemption_audit(voucher_redemptions: DataFrame, vouchers: DataFrame
     Vouchers are reduced to one row per id first: when several rows share an
     id a flag is true if any row makes it true, false if all make it false,
     else null. That keeps one output row per redemption row, and the per-id
-    voucher table (a fixed-size list) is broadcast after a size check, so the
-    hot voucher causes no skew.
+    voucher table is small enough for Spark to broadcast it, so the hot voucher
+    causes no skew.
     """
     per_id = vouchers.where(F.col("voucher_id").isNotNull()).groupBy("voucher_id").agg(
         F.max("valid_from").alias("_max_from"),
@@ -459,7 +462,7 @@ def voucher_redemption_audit(voucher_redemptions: DataFrame, vouchers: DataFrame
         F.bool_or(F.col("is_active") == F.lit(False)).alias("_any_inactive"),
         F.bool_or(F.col("is_active").isNull()).alias("_any_null_active"),
     )
-    joined = voucher_redemptions.join(bounded_broadcast(per_id), "voucher_id", "inner")
+    joined = voucher_redemptions.join(per_id, "voucher_id", "inner")
     d = F.col("redemption_date")
     outside_true = (d < F.col("_max_from")) | (d > F.col("_min_to"))
     outside = (

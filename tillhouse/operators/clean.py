@@ -49,16 +49,21 @@ def numeric_id_flags(df: DataFrame, cols: Iterable[str]) -> dict[str, bool]:
     The rule applies when a column holds at least one number and every number
     in it is whole. One global aggregate answers this for all text id columns
     at once (a partial aggregate per task, one tiny row to the driver).
-    Typed numeric columns need no pass: their answer follows from the schema.
+    Fractional columns follow the same rule; integers need no pass.
     """
     flags: dict[str, bool] = {}
-    text_cols = []
+    text_cols, fractional = [], []
     for c in cols:
         dtype = _field_type(df, c)
         if isinstance(dtype, T.StringType):
             text_cols.append(c)
+        elif isinstance(dtype, _FRACTIONAL):
+            fractional.append(c)
         else:
             flags[c] = True
+    if fractional:
+        whole = [F.coalesce(F.bool_and(F.col(c) % 1 == 0), F.lit(True)).alias(c) for c in fractional]
+        flags.update(df.agg(*whole).first().asDict())
     if text_cols:
         aggs = []
         for c in text_cols:
@@ -79,8 +84,7 @@ def id_expr(df: DataFrame, name: str, numeric: bool) -> Column:
     if isinstance(dtype, _INTEGRAL):
         return c.cast("string")
     if isinstance(dtype, _FRACTIONAL):
-        n = c.try_cast("decimal(38,6)")
-        return F.when(n % 1 == 0, n.cast("decimal(38,0)").cast("string"))
+        return c.try_cast("decimal(38,0)").cast("string") if numeric else c.cast("string")
     if isinstance(dtype, T.StringType):
         return integer_text(c, keep_minus=True) if numeric else c
     return c.cast("string")
@@ -150,6 +154,9 @@ def phone_expr(df: DataFrame, name: str) -> Column:
     src = _field_type(df, name)
     if isinstance(src, _INTEGRAL):
         return F.abs(F.col(name)).cast("string")
+    if isinstance(src, _FRACTIONAL):
+        n = F.abs(F.col(name)).try_cast("decimal(38,6)")
+        return F.when(n % 1 == 0, n.cast("decimal(38,0)").cast("string"))
     return normalize_phone_text(F.col(name).cast("string"))
 
 

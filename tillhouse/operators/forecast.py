@@ -9,12 +9,10 @@ bounded by the calendar; the receipts themselves are only summed once.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.analytics import monthly_sales
+from tillhouse.functions.calendar import month_start
 
 
 def month_index(month: F.Column) -> F.Column:
@@ -75,12 +73,28 @@ def forecast_from_monthly(monthly: DataFrame, horizon: int = 6) -> DataFrame:
     ).select("month", "forecast_revenue", "trend_revenue", "seasonal_index").orderBy("month")
 
 
-def revenue_forecast(
-    fact_sales: DataFrame, start: str | dt.date, end: str | dt.date, horizon: int = 6
-) -> DataFrame:
-    """Forecast net revenue for the months after ``end`` from receipts in [start, end]."""
-    monthly = monthly_sales(fact_sales, start, end).select("month", "total_revenue")
-    return forecast_from_monthly(monthly, horizon)
+def whole_months(fact_sales: DataFrame) -> DataFrame:
+    """Net revenue per month, without a first or last month that the data covers in part."""
+    monthly = (
+        fact_sales.where(F.col("transaction_date").isNotNull())
+        .groupBy(month_start("transaction_date").alias("month"))
+        .agg(
+            F.sum("net_amount").alias("total_revenue"),
+            F.min("transaction_date").alias("first_day"),
+            F.max("transaction_date").alias("last_day"),
+        )
+        .checkpoint()
+    )
+    ends = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
+    partial = ((F.col("month") == F.lit(ends["first"])) & (F.col("first_day") > F.col("month"))) | (
+        (F.col("month") == F.lit(ends["last"])) & (F.col("last_day") < F.last_day("month"))
+    )
+    return monthly.where(~partial).select("month", "total_revenue")
+
+
+def revenue_forecast(fact_sales: DataFrame, horizon: int = 6) -> DataFrame:
+    """Forecast net revenue for the months after the last whole month of all receipts."""
+    return forecast_from_monthly(whole_months(fact_sales), horizon)
 
 
 def holdout_error(monthly: DataFrame, holdout: int = 6) -> DataFrame:

@@ -2,14 +2,9 @@
 
 Records are linked when their normalised emails are equal, or their cleaned
 phones are equal and present; links are transitive. Instead of pairing every
-two records that share a value (quadratic in a popular value), each record
-is linked to a node for each of its values, and cluster labels spread over
-that record-value graph by repeated min-label propagation: each round, every
-value takes the smallest label among its records, and every record the
-smallest label among its values. Each step is a partial aggregate, so a
-value shared by millions of records costs one row per task. Rounds repeat
-until no label changes; labels are checkpointed to the shared folder every
-round so lineage stays short.
+two records that share a value (quadratic in a popular value), each record is
+linked to the smallest record with that value. Clusters are the connected
+components of these links, found in few rounds however long the chains are.
 """
 
 from __future__ import annotations
@@ -18,10 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import normalize_phone_text, strip_edges
-
-# Guard against a graph that never settles; propagation on a graph of n nodes
-# settles in at most n rounds, and real identity graphs in a handful.
-MAX_ROUNDS = 10_000
+from tillhouse.operators.components import connected_components
 
 
 def _label(id_col: str) -> F.Column:
@@ -40,31 +32,13 @@ def identity_edges(customers: DataFrame) -> DataFrame:
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """One row per distinct customer id: its cluster (smallest id) and cluster size."""
-    edges = identity_edges(customers).checkpoint()
-    labels = (
-        customers.where(F.col("customer_id").isNotNull())
-        .select("customer_id")
-        .distinct()
-        .select("customer_id", _label("customer_id").alias("label"))
-        .checkpoint()
-    )
-    for _ in range(MAX_ROUNDS):
-        node_label = edges.join(labels, "customer_id").groupBy("node").agg(F.min("label").alias("label"))
-        offered = edges.join(node_label, "node").groupBy("customer_id").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "customer_id", "left").select(
-            "customer_id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity clusters did not settle")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    ids = customers.where(F.col("customer_id").isNotNull()).select(_label("customer_id").alias("record")).distinct()
+    shared = identity_edges(customers).select("node", _label("customer_id").alias("record"))
+    lowest = shared.groupBy("node").agg(F.min("record").alias("low"))
+    links = shared.join(lowest, "node").select("record", "low")
+    found = connected_components(links, "record", "low").select(F.col("node").alias("record"), "component")
+    labels = ids.join(found, "record", "left").select("record", F.coalesce("component", "record").alias("label"))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
     return labels.join(sizes, "label").select(
-        "customer_id",
-        F.col("label.t").alias("cluster_id"),
-        F.col("cluster_size").cast("bigint").alias("cluster_size"),
+        F.col("record.t").alias("customer_id"), F.col("label.t").alias("cluster_id"), "cluster_size"
     )

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import strip_edges
-from tillhouse.operators.joins import bounded_broadcast
 
 CATEGORICAL = ("product_id", "category_id", "store_id", "loyalty_tier")
 NUMERIC = ("log_price", "quantity_f", "price_ratio")
@@ -28,7 +27,7 @@ HOLDOUT_BUCKETS = 5  # one bucket in five of the item-id hash is held out
 
 
 def line_features(
-    fact_sales_item: DataFrame,
+    sales_items: DataFrame,
     sales_transactions: DataFrame,
     products: DataFrame,
     customers: DataFrame,
@@ -38,7 +37,7 @@ def line_features(
     headers = sales_transactions.select(
         "transaction_id", F.col("store_id"), F.col("customer_id").alias("_cust")
     ).dropDuplicates(["transaction_id"])
-    catalogue = bounded_broadcast(
+    catalogue = (
         products.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.min("category_id").alias("category_id"), F.min("unit_price").alias("list_price"))
@@ -56,7 +55,7 @@ def line_features(
         .withColumn("label", F.lit(1.0))
     )
     lines = (
-        fact_sales_item.join(headers, "transaction_id", "left")
+        sales_items.join(headers, "transaction_id", "left")
         .join(catalogue, "product_id", "left")
         .join(tiers, "_cust", "left")
         .join(returned, "item_id", "left")
@@ -111,13 +110,13 @@ def held_out_auc(scored: DataFrame) -> float:
 
 
 def return_risk_model(
-    fact_sales_item: DataFrame,
+    sales_items: DataFrame,
     sales_transactions: DataFrame,
     products: DataFrame,
     customers: DataFrame,
     sales_returns: DataFrame,
 ) -> DataFrame:
     """Train on the training lines and score every line."""
-    features = line_features(fact_sales_item, sales_transactions, products, customers, sales_returns).checkpoint()
+    features = line_features(sales_items, sales_transactions, products, customers, sales_returns).checkpoint()
     model = fit_return_risk(features)
     return score_lines(model, features)

@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import date_key, day_name, month_name, week_of_year_sunday
 from tillhouse.functions.parsing import normalize_time_text
 from tillhouse.operators.checks import key_counts
-from tillhouse.operators.joins import bounded_broadcast
 from tillhouse.operators.warehouse import CALENDAR_END, CALENDAR_START, calendar_days
 
 
 def surrogate_key(natural_id: Column | str) -> Column:
-    """Whole-number value of the id; a 64-bit hash of the text otherwise."""
+    """Whole-number value of the id; a hash of the text otherwise.
+
+    Hashes are negative and a null id has one of its own, so neither takes
+    the key of an ordinary id.
+    """
     c = F.col(natural_id) if isinstance(natural_id, str) else natural_id
-    return F.coalesce(c.try_cast("bigint"), F.xxhash64(c))
+    hashed = F.xxhash64(F.coalesce(c.cast("string"), F.lit("\x00missing")))
+    return F.coalesce(c.try_cast("bigint"), hashed.bitwiseOR(F.lit(-(2**63))))
 
 
 def lookup_key(natural_id: Column | str) -> Column:
@@ -35,18 +39,15 @@ def lookup_key(natural_id: Column | str) -> Column:
 
 
 def with_existence(
-    df: DataFrame, column: str, dimension_ids: DataFrame, flag: str, broadcast_rows: int | None = None
+    df: DataFrame, column: str, dimension_ids: DataFrame, flag: str
 ) -> DataFrame:
     """Add ``flag``: whether ``df[column]`` is among ``dimension_ids``' distinct ids.
 
     Null ids never match; they are joined on a per-row hash instead of null,
     so they spread over all partitions rather than gathering in one. Hot ids
-    are split by adaptive execution's skew handling; a dimension known to be
-    small is broadcast after a size check.
+    are split by adaptive execution, which also broadcasts small dimensions.
     """
     ids = dimension_ids.where(F.col("_id").isNotNull()).distinct().withColumn(flag, F.lit(True))
-    if broadcast_rows:
-        ids = bounded_broadcast(ids, broadcast_rows)
     probe = F.coalesce(
         F.col(column), F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in df.columns]).cast("string"))
     )
@@ -130,7 +131,7 @@ def star_dim_customer(customers: DataFrame) -> DataFrame:
 
 def star_dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Keyed products with category name, cost and active flag; one row per product row."""
-    names = bounded_broadcast(
+    names = (
         categories.where(F.col("category_id").isNotNull())
         .groupBy("category_id")
         .agg(F.min("category_name").alias("category_name"))
@@ -144,10 +145,6 @@ def star_dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ facts
 
-# Products are a fixed-size list; their distinct ids may be broadcast up to this.
-PRODUCT_BROADCAST_ROWS = 5_000_000
-
-
 def _customer_ids(dim_customer: DataFrame) -> DataFrame:
     return dim_customer.select(F.col("customer_id").alias("_id"))
 
@@ -196,14 +193,17 @@ def star_fact_sales_item(
     dim_product: DataFrame,
 ) -> DataFrame:
     """Keyed lines with the receipt's date, store and customer keys and the product key."""
-    headers = sales_transactions.select(
-        "transaction_id", "transaction_date", F.col("store_id").alias("_store"), F.col("customer_id").alias("_cust")
+    # Customers are looked up on the receipts, of which there are fewer than lines.
+    headers = with_existence(
+        sales_transactions.select(
+            "transaction_id", "transaction_date", F.col("store_id").alias("_store"), F.col("customer_id").alias("_cust")
+        ),
+        "_cust", _customer_ids(dim_customer), "_cust_ok",
     )
     lines = sales_items.select(
         "item_id", "transaction_id", "product_id", "quantity", "unit_price", "line_total"
     ).join(headers, "transaction_id", "inner")
-    lines = with_existence(lines, "_cust", _customer_ids(dim_customer), "_cust_ok")
-    lines = with_existence(lines, "product_id", _product_ids(dim_product), "_prod_ok", PRODUCT_BROADCAST_ROWS)
+    lines = with_existence(lines, "product_id", _product_ids(dim_product), "_prod_ok")
     return lines.select(
         surrogate_key("item_id").alias("sales_item_key"),
         "item_id",
@@ -223,7 +223,7 @@ def star_fact_returns(
 ) -> DataFrame:
     """Keyed returns by return date, customer and product, any status."""
     r = with_existence(sales_returns, "customer_id", _customer_ids(dim_customer), "_cust_ok")
-    r = with_existence(r, "product_id", _product_ids(dim_product), "_prod_ok", PRODUCT_BROADCAST_ROWS)
+    r = with_existence(r, "product_id", _product_ids(dim_product), "_prod_ok")
     return r.select(
         surrogate_key("return_id").alias("return_key"),
         "return_id",

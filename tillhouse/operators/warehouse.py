@@ -19,7 +19,6 @@ from tillhouse.functions.calendar import (
     month_name,
     week_of_year_sunday,
 )
-from tillhouse.operators.joins import bounded_broadcast
 
 CALENDAR_START = dt.date(2023, 1, 1)
 CALENDAR_END = dt.date(2024, 12, 31)
@@ -79,7 +78,7 @@ def dim_customer(customers: DataFrame) -> DataFrame:
 
 def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Products with their category name; uncategorised and inactive products kept."""
-    cats = bounded_broadcast(categories.select("category_id", "category_name"))
+    cats = categories.select("category_id", "category_name")
     return products.select(
         "product_id", "product_name", "category_id", "unit_price"
     ).join(cats, "category_id", "left").select(

@@ -22,7 +22,7 @@ from tillhouse.operators.clean import clean_table, clean_tables
 from tillhouse.schema import TABLES
 from tillhouse.plans import build, etl, report
 from tillhouse.sources import csv, layers
-from tillhouse.sources.tables import read_source_tables, read_table, spread_small_input
+from tillhouse.sources.tables import read_source_tables, read_table
 from tillhouse.streaming import jobs as stream_jobs
 
 DEFAULT_START = dt.date(2023, 1, 1)
@@ -30,7 +30,7 @@ DEFAULT_END = dt.date(2024, 12, 31)
 
 
 def cleaned(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return clean_table(read_table(spark, source_dir, name, spread=True), name)
+    return clean_table(read_table(spark, source_dir, name), name)
 
 
 def cleaned_in_range(
@@ -45,7 +45,7 @@ def cleaned_in_range(
     raw = read_table(spark, source_dir, name)
     if isinstance(raw.schema[date_col].dataType, T.StringType):
         raw = raw.where(text_range_prefilter(date_col, as_date(start), as_date(end)))
-    return clean_table(spread_small_input(raw), name)
+    return clean_table(raw, name)
 
 
 # ---------------------------------------------------------------- analytics
@@ -134,11 +134,6 @@ def returned_share(spark: SparkSession, source_dir: str, start=DEFAULT_START, en
 # ---------------------------------------------------------------- warehouse
 
 
-def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar of the two sales years, one row per day."""
-    return warehouse.dim_date(spark)
-
-
 def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.dim_store(cleaned(spark, source_dir, "sales_transactions"))
 
@@ -172,9 +167,9 @@ def raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return read_source_tables(spark, source_dir)
 
 
-def all_cleaned(spark: SparkSession, source_dir: str, spread: bool = False) -> dict[str, DataFrame]:
-    """All eight tables cleaned; ``spread`` for jobs that parse and write every column."""
-    return clean_tables(read_source_tables(spark, source_dir, spread=spread))
+def all_cleaned(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """All eight tables cleaned."""
+    return clean_tables(read_source_tables(spark, source_dir))
 
 
 def clean_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,7 +316,7 @@ def run_etl(
 def load_raw(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace every raw-layer table with its cleaned rows and confirm the counts."""
     lake = job_lake(spark, source_dir, "load_raw", lake_dir)
-    return layers.load_raw(spark, all_cleaned(spark, source_dir, spread=True), lake)
+    return layers.load_raw(spark, all_cleaned(spark, source_dir), lake)
 
 
 def load_audit(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -338,22 +333,23 @@ def read_layer(
 ) -> DataFrame:
     """One stored table of a layer loaded from these sources, as written."""
     lake = job_lake(spark, source_dir, "read_layer", lake_dir)
-    if not layers.is_complete(spark, layers.table_location(lake, layer, name)):
-        layers.write_raw(spark, all_cleaned(spark, source_dir), lake)
+    layers.write_raw(spark, all_cleaned(spark, source_dir), lake)
+    if layer == layers.WAREHOUSE:
+        etl.rebuild_warehouse(spark, lake)
     return layers.read_layer(spark, lake, layer, name)
 
 
 def rebuild_warehouse(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load the cleaned raw layer, then rebuild the seven warehouse tables from it."""
     lake = job_lake(spark, source_dir, "rebuild_warehouse", lake_dir)
-    layers.write_raw(spark, all_cleaned(spark, source_dir, spread=True), lake)
+    layers.write_raw(spark, all_cleaned(spark, source_dir), lake)
     return etl.rebuild_warehouse(spark, lake)
 
 
 def warehouse_row_counts(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Row counts of the seven stored warehouse tables after a rebuild."""
     lake = job_lake(spark, source_dir, "warehouse_row_counts", lake_dir)
-    layers.write_raw(spark, all_cleaned(spark, source_dir, spread=True), lake)
+    layers.write_raw(spark, all_cleaned(spark, source_dir), lake)
     etl.rebuild_warehouse(spark, lake)
     return etl.warehouse_row_counts(spark, lake)
 
@@ -402,7 +398,7 @@ def write_clustered(spark: SparkSession, source_dir: str, lake_dir: str | None =
     for name, df in tables.items():
         cols = layers.CLUSTER_COLUMNS[name]
         path = layers.table_location(lake, layers.WAREHOUSE, f"{name}_clustered")
-        n = layers.write_clustered(df, path, cols, dimension=name in layers.DIMENSIONS)
+        n = layers.write_clustered(df, path, cols, layers.CLUSTER_KEYS[name])
         rows.append((name, n, ",".join(cols)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, cluster_columns string")
 
@@ -410,11 +406,16 @@ def write_clustered(spark: SparkSession, source_dir: str, lake_dir: str | None =
 def quarantine_bad_rows(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Split sales lines into loadable and quarantined rows; returns the quarantine."""
     lake = job_lake(spark, source_dir, "quarantine_bad_rows", lake_dir)
-    loadable, quarantined = checks.quarantine_bad_rows(
-        cleaned(spark, source_dir, "sales_items"),
-        cleaned(spark, source_dir, "sales_transactions"),
-        cleaned(spark, source_dir, "products"),
+    tagged_path = layers.table_location(lake, "staging", "tagged_sales_items")
+    layers.write_table(
+        checks.tag_line_problems(
+            cleaned(spark, source_dir, "sales_items"),
+            cleaned(spark, source_dir, "sales_transactions"),
+            cleaned(spark, source_dir, "products"),
+        ),
+        tagged_path,
     )
+    loadable, quarantined = checks.split_tagged_lines(layers.read_stored(spark, tagged_path))
     layers.ensure_namespace(spark, lake, layers.RAW)
     layers.write_table(loadable, layers.table_location(lake, layers.RAW, "sales_items"))
     layers.write_table(quarantined, layers.table_location(lake, layers.RAW, "sales_items_quarantine"))
@@ -531,17 +532,15 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return identity.customer_identity_clusters(cleaned(spark, source_dir, "customers"))
 
 
-def revenue_forecast(
-    spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END, horizon: int = 6
-) -> DataFrame:
-    """Net revenue forecast for the months after the history ends."""
-    return forecast.revenue_forecast(_fact_sales_in_range(spark, source_dir, start, end), start, end, horizon)
+def revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 6) -> DataFrame:
+    """Net revenue forecast for the months after the last whole month of the data."""
+    return forecast.revenue_forecast(fact_sales(spark, source_dir), horizon)
 
 
 def return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sales line scored with its learned chance of being returned."""
     return risk.return_risk_model(
-        fact_sales_item(spark, source_dir),
+        cleaned(spark, source_dir, "sales_items"),
         cleaned(spark, source_dir, "sales_transactions"),
         cleaned(spark, source_dir, "products"),
         cleaned(spark, source_dir, "customers"),
@@ -585,4 +584,4 @@ def period_report(
 def export_raw_csv(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Export each cleaned table as CSV text, one folder per table; rows written per table."""
     lake = job_lake(spark, source_dir, "export_raw_csv", lake_dir)
-    return csv.export_tables(spark, all_cleaned(spark, source_dir, spread=True), f"{lake}/csv")
+    return csv.export_tables(spark, all_cleaned(spark, source_dir), f"{lake}/csv")

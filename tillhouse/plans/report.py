@@ -1,10 +1,9 @@
 """Reports: SQL-callable analytics and the period report.
 
-The two date-ranged analytics are registered as SQL table functions over
-views of the warehouse facts, so analysts can call
+The two date-ranged analytics can be called from SQL, as in
 ``SELECT * FROM sales_metrics(DATE'2024-01-01', DATE'2024-12-31')``. The
-function bodies are the same aggregate-then-window plans as the DataFrame
-operators.
+DataFrame operators provide totals per day as views; the functions only add
+up the days of a range.
 """
 
 from __future__ import annotations
@@ -18,75 +17,56 @@ from pyspark.sql import types as T
 from tillhouse.operators import analytics
 from tillhouse.sources import layers
 
-_GUARD = (
-    "CASE WHEN end_date < start_date THEN raise_error('end date is before start date') "
-    "ELSE {col} BETWEEN start_date AND end_date END"
-)
+PERCENT_CHANGE_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION percent_change(now DECIMAL(24,2), earlier DECIMAL(24,2))
+RETURNS DOUBLE
+RETURN if(earlier = 0, NULL, double(now - earlier) / double(earlier) * 100)
+"""
 
-SALES_METRICS_FUNCTION = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION sales_metrics(start_date DATE, end_date DATE)
+# A range that ends before it starts fails even if no day has any data.
+SALES_METRICS_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION sales_metrics(first_day DATE, last_day DATE)
 RETURNS TABLE (
   month DATE, total_revenue DECIMAL(24,2), gross_sales DECIMAL(24,2), discounts DECIMAL(24,2),
   tax_amount DECIMAL(24,2), transaction_count BIGINT, previous_month_revenue DECIMAL(24,2),
   mom_revenue_pct DOUBLE, prior_year_revenue DECIMAL(24,2), yoy_revenue_pct DOUBLE)
 RETURN
-WITH monthly AS (
-  SELECT trunc(transaction_date, 'MM') AS month,
-         sum(net_amount) AS total_revenue, sum(gross_amount) AS gross_sales,
-         sum(discount_amount) AS discounts, sum(tax_amount) AS tax_amount,
-         count(1) AS transaction_count
-  FROM {{fact_sales}}
-  WHERE {_GUARD.format(col="transaction_date")}
-  GROUP BY trunc(transaction_date, 'MM')
-), growth AS (
-  SELECT *, lag(total_revenue, 1) OVER (ORDER BY month) AS previous_month_revenue,
-            lag(total_revenue, 12) OVER (ORDER BY month) AS prior_year_revenue
-  FROM monthly
-)
-SELECT month, total_revenue, gross_sales, discounts, tax_amount, transaction_count,
-       previous_month_revenue,
-       CASE WHEN previous_month_revenue != 0 THEN CAST(total_revenue - previous_month_revenue AS DOUBLE)
-            / CAST(previous_month_revenue AS DOUBLE) * 100 END AS mom_revenue_pct,
-       prior_year_revenue,
-       CASE WHEN prior_year_revenue != 0 THEN CAST(total_revenue - prior_year_revenue AS DOUBLE)
-            / CAST(prior_year_revenue AS DOUBLE) * 100 END AS yoy_revenue_pct
-FROM growth
+SELECT month, net, gross, discount, tax, receipts,
+       one_back, percent_change(net, one_back), twelve_back, percent_change(net, twelve_back)
+FROM (
+  SELECT *,
+         max(net) OVER (ORDER BY month ROWS BETWEEN 1 PRECEDING AND 1 PRECEDING) AS one_back,
+         max(net) OVER (ORDER BY month ROWS BETWEEN 12 PRECEDING AND 12 PRECEDING) AS twelve_back
+  FROM (
+    SELECT date(date_trunc('MONTH', day)) AS month, sum(net) AS net, sum(gross) AS gross,
+           sum(discount) AS discount, sum(tax) AS tax, sum(receipts) AS receipts
+    FROM {sales_by_day}
+    WHERE day BETWEEN first_day AND last_day
+    GROUP BY ALL))
+UNION ALL
+SELECT date(raise_error('end date is before start date')), NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM range(1) WHERE last_day < first_day
 ORDER BY month
 """
 
-RETURNS_ANALYSIS_FUNCTION = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION returns_analysis(start_date DATE, end_date DATE)
+RETURNS_ANALYSIS_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION returns_analysis(first_day DATE, last_day DATE)
 RETURNS TABLE (
   category_id STRING, category_name STRING, sold_quantity BIGINT, returned_quantity BIGINT,
   return_rate_pct DOUBLE, revenue_impact DECIMAL(24,2))
 RETURN
-WITH sold AS (
-  SELECT product_id, sum(quantity) AS sold_qty
-  FROM {{fact_sales_item}}
-  WHERE {_GUARD.format(col="transaction_date")}
-  GROUP BY product_id
-), returned AS (
-  SELECT product_id, sum(return_quantity) AS returned_qty,
-         sum(CASE WHEN lower(refund_status) = 'processed' THEN refund_amount ELSE 0 END) AS refund_amount
-  FROM {{fact_returns}}
-  WHERE {_GUARD.format(col="return_date")}
-  GROUP BY product_id
-), by_category AS (
-  SELECT p.category_id, p.category_name,
-         CAST(sum(coalesce(s.sold_qty, 0)) AS BIGINT) AS sold_quantity,
-         CAST(sum(coalesce(r.returned_qty, 0)) AS BIGINT) AS returned_quantity,
-         CAST(sum(coalesce(r.refund_amount, 0)) AS DECIMAL(24,2)) AS revenue_impact
-  FROM {{dim_product}} p
-  LEFT JOIN sold s ON p.product_id = s.product_id
-  LEFT JOIN returned r ON p.product_id = r.product_id
-  GROUP BY p.category_id, p.category_name
-)
-SELECT category_id, category_name, sold_quantity, returned_quantity,
-       CASE WHEN sold_quantity != 0 THEN CAST(returned_quantity AS DOUBLE) / CAST(sold_quantity AS DOUBLE) * 100 END
-         AS return_rate_pct,
-       revenue_impact
-FROM by_category
-ORDER BY revenue_impact DESC NULLS LAST, category_name ASC NULLS FIRST, category_id ASC NULLS FIRST
+SELECT category_id, category_name, units_out, units_back,
+       if(units_out = 0, NULL, double(units_back) / double(units_out) * 100), refunds
+FROM (
+  SELECT category_id, category_name, coalesce(sum(sold), 0) AS units_out,
+         coalesce(sum(returned), 0) AS units_back, coalesce(sum(refunded), 0) AS refunds
+  FROM {category_activity_by_day}
+  WHERE day IS NULL OR day BETWEEN first_day AND last_day
+  GROUP BY ALL)
+UNION ALL
+SELECT string(raise_error('end date is before start date')), NULL, NULL, NULL, NULL, NULL
+FROM range(1) WHERE last_day < first_day
+ORDER BY refunds DESC, category_name NULLS FIRST, category_id NULLS FIRST
 """
 
 
@@ -99,19 +79,16 @@ def register_table_functions(
     view_prefix: str = "tillhouse_",
 ) -> None:
     """Register ``sales_metrics(start, end)`` and ``returns_analysis(start, end)`` for SQL use."""
-    names = {
-        "fact_sales": fact_sales,
-        "fact_sales_item": fact_sales_item,
-        "fact_returns": fact_returns,
-        "dim_product": dim_product,
+    views = {
+        "sales_by_day": analytics.sales_by_day(fact_sales),
+        "category_activity_by_day": analytics.category_activity_by_day(dim_product, fact_sales_item, fact_returns),
     }
-    views = {}
-    for name, df in names.items():
-        view = f"{view_prefix}{name}"
-        df.createOrReplaceTempView(view)
-        views[name] = view
-    spark.sql(SALES_METRICS_FUNCTION.format(**views))
-    spark.sql(RETURNS_ANALYSIS_FUNCTION.format(**views))
+    for name, df in views.items():
+        df.createOrReplaceTempView(f"{view_prefix}{name}")
+    names = {name: f"{view_prefix}{name}" for name in views}
+    spark.sql(PERCENT_CHANGE_FUNCTION)
+    spark.sql(SALES_METRICS_FUNCTION.format(**names))
+    spark.sql(RETURNS_ANALYSIS_FUNCTION.format(**names))
 
 
 def call_table_function(spark: SparkSession, name: str, start: str | dt.date, end: str | dt.date) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,12 +44,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
+    # The setting stays the same between sessions; the folder that Spark makes
+    # below it does not, and what jobs store must be found again.
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    root = root or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir "
@@ -86,5 +85,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_local_fs(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path and os.path.isabs(path)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder, asked of the file system that owns it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())

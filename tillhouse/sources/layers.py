@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import as_date, month_start
-from tillhouse.schema import TABLES
 from tillhouse.session import path_exists, shared_dir
 
 RAW = "raw"
@@ -158,11 +157,6 @@ def conform_raw_schema(spark: SparkSession, tables: dict[str, DataFrame]) -> Dat
     )
 
 
-def conform(df: DataFrame) -> DataFrame:
-    """Cast a table's columns to their storage types (values that do not fit become null)."""
-    return df.select(*[F.col(c).try_cast(storage_type(c)).alias(c) for c in df.columns])
-
-
 # ------------------------------------------------------------ partitioned facts
 
 FACT_DATE_COLUMNS = {
@@ -186,8 +180,7 @@ def write_partitioned(df: DataFrame, path: str, date_col: str, key_col: str | No
     """
     keyed = df.withColumn("month", month_start(date_col))
     order = ["month", date_col] + ([key_col] if key_col else [])
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    laid_out = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     return write_table(laid_out, path, partition_by=["month"])
 
 
@@ -221,21 +214,15 @@ CLUSTER_COLUMNS = {
     "fact_sales_item": ("product_id",),
     "fact_returns": ("product_id", "refund_status"),
 }
-DIMENSIONS = ("dim_customer", "dim_product")
+# Ends the sort order, so that a popular value is spread over several tasks.
+CLUSTER_KEYS = {"dim_customer": "customer_id", "dim_product": "product_id", **FACT_KEYS}
 
 
-def write_clustered(df: DataFrame, path: str, cluster_cols: tuple[str, ...], dimension: bool) -> int:
-    """Write rows sorted by their clustering columns so readers can skip row groups.
+def write_clustered(df: DataFrame, path: str, cluster_cols: tuple[str, ...], key_col: str) -> int:
+    """Write rows sorted by their clustering columns so readers can skip files and row groups.
 
-    Dimensions are range-partitioned first, so files hold disjoint key
-    ranges. Facts are only sorted within each task's output, which needs no
-    shuffle and still gives every row group tight min/max statistics.
+    Rows are dealt to tasks by ranges of (clustering columns, key), so each
+    file holds a range of its own.
     """
-    if dimension:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *cluster_cols)
-    return write_table(df.sortWithinPartitions(*cluster_cols), path)
-
-
-def source_spec_columns(name: str) -> list[str]:
-    return TABLES[name].column_names
+    order = [*cluster_cols, *([key_col] if key_col not in cluster_cols else [])]
+    return write_table(df.repartitionByRange(*order).sortWithinPartitions(*order), path)

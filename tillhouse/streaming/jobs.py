@@ -10,24 +10,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import analytics, checks, warehouse
 from tillhouse.operators.clean import clean_table
+from tillhouse.session import is_folder
 from tillhouse.sources import layers
+from tillhouse.sources.tables import table_path
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str, file_pattern: str | None = None) -> DataFrame:
-    """A source table as a stream of Parquet files arriving in ``folder``.
+def read_table_stream(
+    spark: SparkSession, folder: str, name: str, file_pattern: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """A source table as a stream of Parquet files.
 
-    ``file_pattern`` picks the table's files when the folder holds other
-    tables too (``<name>.parquet`` by default when the folder has that file).
-    The schema is taken from the files already there.
+    The table is the file or the folder ``<name>.parquet`` in ``folder``, as
+    for batch jobs, or else the files there that match ``file_pattern``. The
+    schema is taken from the files already there. ``max_files`` limits how many
+    new files one micro-batch takes.
     """
+    own = table_path(folder, name)
+    if file_pattern is None and is_folder(spark, own):
+        folder, file_pattern = own, "*.parquet"
     pattern = file_pattern or f"{name}.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", 64)
-        .parquet(folder)
-    )
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if max_files:
+        stream = stream.option("maxFilesPerTrigger", max_files)
+    return stream.parquet(folder)
 
 
 def _overwrite_each_batch(path: str):
