@@ -148,26 +148,39 @@ def check_pk_duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------------ references
 
 
-def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child key values missing from the parent, with the number of child rows each.
+def key_and_reference_checks(tables: Mapping[str, DataFrame], names=SOURCE_TABLES) -> DataFrame:
+    """``pk_null``, ``pk_duplicate`` and ``fk_orphan`` for each table's key and all references to it.
 
-    Both sides are reduced to distinct keys first, so the anti-join compares
-    unique keys and a hot child key costs one row, not millions.
+    The key's own rows and the referring rows are counted per key value in
+    one partial aggregate. A value with referring rows but none of its own is
+    an orphan, so no join is needed and a hot key costs one row per task.
     """
-    child_keys = key_counts(child.where(F.col(column).isNotNull()).select(F.col(column).alias("_k")), "_k")
-    parent_keys = parent.select(F.col(parent_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    return child_keys.join(parent_keys, "_k", "left_anti")
+    frames = []
+    for name in names:
+        key = TABLES[name].key
+        references = [r for r in REFERENCES if r.parent == name]
+        sides = [tables[name].select(F.col(key).alias("_k"), F.lit(0).alias("_side"))]
+        for i, r in enumerate(references, 1):
+            child = tables[r.child].select(F.col(r.column).alias("_k"), F.lit(i).alias("_side"))
+            sides.append(child.where(F.col("_k").isNotNull()))
+        counts = _union(sides).groupBy("_k").agg(
+            *[F.count_if(F.col("_side") == i).alias(f"_n{i}") for i in range(len(sides))]
+        )
+        rows = [
+            ("pk_null", name, key, F.sum(F.when(F.col("_k").isNull(), F.col("_n0")).otherwise(0))),
+            ("pk_duplicate", name, key, F.sum(F.greatest(F.col("_n0") - 1, F.lit(0)))),
+        ]
+        for i, r in enumerate(references, 1):
+            orphans = F.sum(F.when(F.col("_n0") == 0, F.col(f"_n{i}")).otherwise(0))
+            rows.append(("fk_orphan", r.child, r.column, orphans))
+        frames.append(_rows_from_one_agg(counts, rows))
+    return _union(frames)
 
 
 def check_fk_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each of the eleven references: child rows whose non-null key has no parent."""
-    frames = []
-    for ref in REFERENCES:
-        orphans = orphan_rows(tables[ref.child], ref.column, tables[ref.parent], ref.parent_column)
-        frames.append(
-            _rows_from_one_agg(orphans, [("fk_orphan", ref.child, ref.column, F.sum("_n"))])
-        )
-    return _union(frames)
+    parents = [name for name in SOURCE_TABLES if any(r.parent == name for r in REFERENCES)]
+    return key_and_reference_checks(tables, parents).where(F.col("check") == "fk_orphan")
 
 
 # ------------------------------------------------------------ totals
@@ -210,8 +223,7 @@ def gate_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The 28 gate checks: pk_null and pk_duplicate per table, 11 fk_orphan, line_total."""
     return _union(
         [
-            primary_key_checks(tables),
-            check_fk_orphans(tables),
+            key_and_reference_checks(tables),
             check_line_totals(tables["sales_items"]),
         ]
     )
