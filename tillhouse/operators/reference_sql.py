@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 
+from tillhouse.operators.insights import REFERENCE_SQL as INSIGHTS_SQL
+
 _STRIP = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 
 
@@ -321,6 +323,7 @@ QUERIES: dict[str, str] = {
     "stream_sales_metrics": MONTHLY_SALES_SQL,
     "stream_product_returns": PRODUCT_RETURNS_SQL,
     "sql_table_functions": SALES_METRICS_SQL,
+    **INSIGHTS_SQL,
 }
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillhouse.functions.calendar import as_date, text_range_prefilter
-from tillhouse.operators import analytics, approx, checks, forecast, identity, risk, star, warehouse
+from tillhouse.operators import analytics, approx, checks, forecast, identity, insights, risk, star, warehouse
 from tillhouse.operators import clean as clean_ops
 from tillhouse.operators.clean import clean_table, clean_tables
 from tillhouse.schema import TABLES
@@ -548,6 +548,40 @@ def return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- insights
+
+
+def cohort_retention(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Repeat purchases by the month of a customer's first one."""
+    receipts = cleaned_in_range(spark, source_dir, "sales_transactions", "transaction_date", start, end)
+    return insights.cohort_retention(receipts, start, end)
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products that share most receipts with each product."""
+    return insights.bought_together(cleaned(spark, source_dir, "sales_items"))
+
+
+def voucher_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Redemptions, discount and revenue per voucher."""
+    names = ("vouchers", "voucher_redemptions", "sales_transactions")
+    return insights.voucher_performance(*[cleaned(spark, source_dir, name) for name in names])
+
+
+def reconcile_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns that disagree with the sale they name."""
+    names = ("sales_returns", "sales_items", "sales_transactions")
+    return insights.reconcile_returns(*[cleaned(spark, source_dir, name) for name in names])
+
+
+def product_profitability(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Sales, discounts, refunds, cost and margin per product."""
+    names = ("products", "sales_items", "sales_transactions")
+    return insights.product_profitability(
+        *[cleaned(spark, source_dir, name) for name in names], product_returns(spark, source_dir, start, end), start, end
+    )
+
+
 # ---------------------------------------------------------------- reports
 
 
