@@ -87,7 +87,7 @@ def test_upsert_works_on_a_loaded_raw_layer(spark, data_dir, scratch_dir):
 def test_clustered_facts_hold_separate_ranges(spark, data_dir, scratch_dir):
     facts = jobs.fact_sales(spark, f"{data_dir}/sf0.01").where("store_id IS NOT NULL")
     layers.write_clustered(facts, f"{scratch_dir}/t", ("store_id",), "transaction_id")
-    ends = spark.read.parquet(f"{scratch_dir}/t").groupBy(F.input_file_name()).agg(F.min("store_id"), F.max("store_id")).collect()
+    ends = layers.read_stored(spark, f"{scratch_dir}/t").groupBy(F.input_file_name()).agg(F.min("store_id"), F.max("store_id")).collect()
     ranges = sorted((r[1], r[2]) for r in ends)
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 

@@ -315,7 +315,7 @@ def check_row_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------------ raw domains
 
 
-_TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def domain_violation(df: DataFrame, table: str, column: str) -> Column:
@@ -334,8 +334,8 @@ def domain_violation(df: DataFrame, table: str, column: str) -> Column:
     elif spec.kind in ("price", "money"):
         precision = 12 if spec.kind == "price" else 14
         s = strip_edges(c.cast("string"))
-        whole = F.regexp_replace(F.regexp_extract(s, r"^-?([0-9]+)", 1), "^0+", "")
-        bad = ~s.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$") | (F.length(whole) > precision - 2)
+        digits = F.regexp_replace(F.regexp_replace(s, "[-.]", ""), "^0+", "")
+        bad = ~s.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$") | (F.length(digits) > precision)
     elif spec.kind == "count":
         bad = parse_count(c.cast("string")).isNull()
     elif spec.kind == "bool":
@@ -468,8 +468,8 @@ def voucher_redemption_audit(voucher_redemptions: DataFrame, vouchers: DataFrame
     causes no skew.
     """
     per_id = vouchers.where(F.col("voucher_id").isNotNull()).groupBy("voucher_id").agg(
-        F.max("valid_from").alias("_max_from"),
-        F.min("valid_to").alias("_min_to"),
+        F.max(F.when(F.col("valid_to").isNotNull(), F.col("valid_from"))).alias("_max_from"),
+        F.min(F.when(F.col("valid_from").isNotNull(), F.col("valid_to"))).alias("_min_to"),
         F.bool_or(F.col("valid_from").isNull() | F.col("valid_to").isNull()).alias("_any_null_dates"),
         F.bool_or(F.col("is_active") == F.lit(False)).alias("_any_inactive"),
         F.bool_or(F.col("is_active").isNull()).alias("_any_null_active"),

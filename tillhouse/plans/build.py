@@ -10,28 +10,56 @@ from tillhouse.operators.checks import key_counts
 from tillhouse.sources import layers
 
 
+# The natural ids that the star tables are keyed by.
+KEYED_IDS = (
+    ("customers", "customer_id"),
+    ("products", "product_id"),
+    ("sales_transactions", "store_id"),
+    ("sales_transactions", "transaction_id"),
+    ("sales_items", "item_id"),
+    ("sales_returns", "return_id"),
+)
+
+
 class KeyCollisionError(ValueError):
-    """A surrogate key repeats within a star table."""
+    """Different natural ids share a surrogate key."""
 
     def __init__(self, collisions: dict[str, int]):
         self.collisions = collisions
-        super().__init__(f"surrogate keys repeat: {collisions}")
+        super().__init__(f"different ids share a surrogate key: {collisions}")
+
+
+def check_key_collisions(cleaned: dict[str, DataFrame]) -> None:
+    """Raise if two different ids of a table get the same surrogate key.
 
+    A key spelled like its id is the id itself, so a collision needs an id
+    spelled otherwise. Those are rare, and only rows with their keys are compared.
+    """
+    collisions = {}
+    for name, column in KEYED_IDS:
+        ids = cleaned[name].select(F.col(column).alias("id"), star.surrogate_key(column).alias("key"))
+        respelled = ids.where(~F.col("key").cast("string").eqNullSafe(F.col("id"))).select("key").distinct()
+        spelling = F.coalesce("id", F.lit(""))
+        shared = ids.join(respelled, "key", "left_semi").groupBy("key").agg(
+            (F.min(spelling) != F.max(spelling)).alias("clash")
+        )
+        count = shared.where("clash").count()
+        if count:
+            collisions[f"{name}.{column}"] = count
+    if collisions:
+        raise KeyCollisionError(collisions)
 
-def build_star_schema(
-    spark: SparkSession,
-    cleaned: dict[str, DataFrame],
-    lake_dir: str,
-    raise_on_collision: bool = True,
-) -> DataFrame:
+
+def build_star_schema(spark: SparkSession, cleaned: dict[str, DataFrame], lake_dir: str) -> DataFrame:
     """Write four keyed dimensions, then three keyed facts that look up their keys.
 
     Facts resolve keys against the dimensions as stored, so the facts always
     agree with what was written. Only the seven star tables are replaced.
     Returns one row per table with its rows and surplus rows per surrogate
-    key; with ``raise_on_collision`` any repeated key fails the build after
-    all tables were written and counted.
+    key, which come from repeated source rows. Two different ids with the same
+    key fail the build before any table is replaced.
     """
+    check_key_collisions(cleaned)
     layers.ensure_namespace(spark, lake_dir, layers.STAR)
 
     def loc(name: str) -> str:
@@ -66,7 +94,4 @@ def build_star_schema(
             F.sum(F.col("_n") - 1)
         ).first()[0]
         rows.append((name, counts[name], int(surplus or 0)))
-    collisions = {name: c for name, _, c in rows if c}
-    if collisions and raise_on_collision:
-        raise KeyCollisionError(collisions)
     return spark.createDataFrame(rows, "table_name string, row_count bigint, key_collisions bigint")

@@ -466,12 +466,10 @@ def star_fact_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def build_star_schema(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, raise_on_collision: bool = False
-) -> DataFrame:
+def build_star_schema(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the keyed star schema; rows and key collisions per table."""
     lake = job_lake(spark, source_dir, "build_star_schema", lake_dir)
-    return build.build_star_schema(spark, all_cleaned(spark, source_dir), lake, raise_on_collision)
+    return build.build_star_schema(spark, all_cleaned(spark, source_dir), lake)
 
 
 # ---------------------------------------------------------------- streams

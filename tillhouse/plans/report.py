@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.operators import analytics
-from tillhouse.sources import layers
 
 PERCENT_CHANGE_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION percent_change(now DECIMAL(24,2), earlier DECIMAL(24,2))
@@ -135,8 +134,10 @@ def period_report(
     rows = []
     for section, df in (("sales_metrics", metrics), ("returns_analysis", by_category), ("returned_share", shares)):
         path = f"{out_dir.rstrip('/')}/{section}"
-        n = layers.write_table(df.coalesce(1), path)
-        format_results(spark.read.parquet(path)).coalesce(1).write.mode("overwrite").option("header", True).csv(
+        df.coalesce(1).write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        n = written.count()
+        format_results(written).coalesce(1).write.mode("overwrite").option("header", True).csv(
             f"{path}_formatted"
         )
         rows.append((section, start, end, n, path))

@@ -85,6 +85,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path exists and is a folder, asked of the file system that owns it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

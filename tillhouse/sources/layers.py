@@ -1,29 +1,34 @@
 """Stored layers: the raw layer and the warehouse, as Parquet folders.
 
 A *lake* folder holds one folder per namespace (``raw`` for cleaned source
-tables, ``dw`` for the warehouse) and one folder per table inside it. Tables
-are replaced whole on every write (overwrite, never append), so reruns give
-the same state. Spark marks a finished write with a ``_SUCCESS`` file; a
-reader refuses a table without it, so a write cut short by a failure is
-never mistaken for data.
+tables, ``dw`` for the warehouse) and one folder per table inside it. Every
+write makes a new version of the whole table in a folder of its own. Spark
+marks a finished write with a ``_SUCCESS`` file, and readers take the newest
+version that has one: a write cut short by a failure leaves the table as it
+was, and running queries keep the files they read. Old versions are never
+removed here; delete them once nothing reads them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import as_date, month_start
-from tillhouse.session import path_exists, shared_dir
+from tillhouse.session import child_names, path_exists, shared_dir
 
 RAW = "raw"
 WAREHOUSE = "dw"
 STAR = "star"
 STREAMS = "streams"
 
+# Start of the name of each version's folder; a running number follows.
+VERSION = "version-"
+
 # Money columns a raw table stores as decimals, whatever table they come from.
 MONEY_COLUMNS = (
     "unit_price", "cost_price", "total_amount", "discount_amount", "tax_amount",
@@ -47,27 +52,58 @@ def table_location(lake_dir: str, namespace: str, name: str) -> str:
     return f"{lake_dir.rstrip('/')}/{namespace}/{name}"
 
 
+def version_names(spark: SparkSession, path: str) -> list[str]:
+    """Version folders of a table, oldest first, finished or not."""
+    return sorted(n for n in child_names(spark, path) if n.startswith(VERSION))
+
+
+def new_name() -> str:
+    """A folder name that no other write uses."""
+    return uuid.uuid4().hex[:12]
+
+
+def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the newest version of the table at ``path``; returns its folder.
+
+    ``df`` may read the table it replaces.
+    """
+    names = version_names(df.sparkSession, path)
+    number = int(names[-1].split("-")[1]) + 1 if names else 1
+    folder = f"{path.rstrip('/')}/{VERSION}{number:08d}-{new_name()}"
+    writer = df.write.mode("error")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    return folder
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace the table at ``path`` with ``df``; returns the rows written.
 
     Rows are counted from the written files, whose Parquet footers carry the
     row counts, so the count reads no data pages.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    return df.sparkSession.read.parquet(store_table(df, path, partition_by)).count()
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest finished version of a table, or None."""
+    for name in reversed(version_names(spark, path)):
+        folder = f"{path.rstrip('/')}/{name}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return folder
+    return None
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return newest_version(spark, path) is not None
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    if not is_complete(spark, path):
+    folder = newest_version(spark, path)
+    if folder is None:
         raise FileNotFoundError(f"no complete table at {path} (missing or cut short)")
-    return spark.read.parquet(path)
+    return spark.read.parquet(folder)
 
 
 def read_layer(spark: SparkSession, lake_dir: str, layer: str, name: str) -> DataFrame:
@@ -111,7 +147,7 @@ def write_raw(spark: SparkSession, cleaned: dict[str, DataFrame], lake_dir: str)
     """Replace each raw-layer table with its cleaned rows, without the audit."""
     ensure_namespace(spark, lake_dir, RAW)
     for name, df in cleaned.items():
-        df.write.mode("overwrite").parquet(table_location(lake_dir, RAW, name))
+        store_table(df, table_location(lake_dir, RAW, name))
 
 
 def load_audit(spark: SparkSession, cleaned: dict[str, DataFrame], lake_dir: str) -> DataFrame:
@@ -171,17 +207,19 @@ FACT_KEYS = {
 }
 
 
-def write_partitioned(df: DataFrame, path: str, date_col: str, key_col: str | None = None) -> int:
-    """Write a fact partitioned by the first day of the month of ``date_col``.
+def lay_out_by_month(df: DataFrame, date_col: str, key_col: str | None = None) -> DataFrame:
+    """Rows with the first day of their month as ``month``, dealt to tasks by ranges of (month, date, key).
 
-    Rows are range-partitioned on (month, key) first: every task gets a
-    contiguous slice of one or two months, so each writes few files and no
-    task receives a whole month. Null dates land in one null partition.
+    Every task gets a contiguous slice of one or two months, so each writes
+    few files and no task receives a whole month.
     """
-    keyed = df.withColumn("month", month_start(date_col))
     order = ["month", date_col] + ([key_col] if key_col else [])
-    laid_out = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return write_table(laid_out, path, partition_by=["month"])
+    return df.withColumn("month", month_start(date_col)).repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def write_partitioned(df: DataFrame, path: str, date_col: str, key_col: str | None = None) -> int:
+    """Write a fact partitioned by the first day of the month of ``date_col``; null dates get a partition of their own."""
+    return write_table(lay_out_by_month(df, date_col, key_col), path, partition_by=["month"])
 
 
 def read_partitioned_range(
