@@ -12,7 +12,7 @@ import corpus_pipeline
 from tillhouse.llm import chat, packing, warc
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.language_id import fit_language_model, identify_language
-from tillhouse.llm.near_duplicates import block_masks, near_duplicates, text_fingerprint
+from tillhouse.llm.near_duplicates import block_masks, blocks_for, fingerprint_links, near_duplicates, text_fingerprint
 from tillhouse.llm.quality_model import fit_quality_model, quality_score, rising_means, statistics
 from tillhouse.llm.quality_rules import judge_quality
 from tillhouse.llm.sharding import assign_shards
@@ -96,12 +96,36 @@ def test_near_duplicates_equal_brute_force(docs, nothing, texts):
 
 @pytest.mark.parametrize("count", [10, 10**6, 10**12])
 def test_any_two_near_fingerprints_share_a_block(count):
-    rng, masks = random.Random(count), block_masks(count, 4)
+    rng, masks = random.Random(count), block_masks(blocks_for(count, 4), 4)
     for _ in range(300):
         flipped = sum(1 << b for b in rng.sample(range(64), 4))
         assert any(not flipped & m for m in masks)
 
 
+def test_splitting_crowded_groups_loses_no_link(spark):
+    rng = random.Random(7)
+    centres = [rng.getrandbits(63) for _ in range(3)]
+    prints = sorted({c ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, 5))) for c in centres for _ in range(60)})
+    frame = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+
+    def classes(pairs):
+        root = {p: p for p in prints}
+
+        def top(p):
+            while root[p] != p:
+                p = root[p]
+            return p
+
+        for a, b in pairs:
+            root[max(top(a), top(b))] = min(top(a), top(b))
+        return [top(p) for p in prints]
+
+    near = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 4]
+    for max_group in (5, 10_000):
+        links = [tuple(r) for r in fingerprint_links(frame, 4, max_group).collect()]
+        assert all((a ^ b).bit_count() <= 4 for a, b in links) and classes(links) == classes(near)
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -8,7 +8,8 @@ Finding all fingerprints within a few bits of each other takes three steps:
    in all but r blocks, so they meet in at least one group of fingerprints
    that share a choice of blocks. The number of blocks follows the number of
    fingerprints, which keeps the groups small at any size; every choice of
-   it finds all links.
+   it finds all links. Groups that are large all the same, as many texts are
+   alike, are split by finer blocks.
 2. Inside a group, a table holds the distance of each fingerprint to a set
    of reference fingerprints. If two fingerprints are r bits apart, their
    distances to any reference differ by at most r. Pairs with a larger
@@ -44,6 +45,8 @@ N_PIVOTS = 32
 CHUNK = 1 << 16
 # Groups up to this size are compared by position, larger ones by growing trees.
 SMALL_GROUP = 16
+# Groups above this size are split by finer blocks.
+MAX_GROUP = 20_000
 
 
 def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -160,33 +163,52 @@ def _links_of_sorted_rows(radius: int) -> Callable[[Iterator[pa.RecordBatch]], I
     return find
 
 
-def block_masks(n_prints: int, radius: int) -> list[int]:
-    """Bit masks of which two fingerprints within ``radius`` bits share at least one value.
-
-    Takes the fewest blocks whose masks tell ``n_prints`` random fingerprints apart.
-    """
+def blocks_for(n_prints: int, radius: int) -> int:
+    """The fewest blocks whose masks tell ``n_prints`` random fingerprints apart, at most ``3 * radius``."""
     blocks = radius + 1
     while n_prints > 2 ** (BITS * (blocks - radius) / blocks) and blocks < 3 * radius:
         blocks += 1
+    return blocks
+
+
+def block_masks(blocks: int, radius: int) -> list[int]:
+    """Bit masks of which two fingerprints within ``radius`` bits share at least one value."""
     edges = [round(i * BITS / blocks) for i in range(blocks + 1)]
     parts = [(1 << edges[i + 1]) - (1 << edges[i]) for i in range(blocks)]
     return [sum(chosen) for chosen in combinations(parts, blocks - radius)]
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def in_groups(prints: DataFrame, masks: list[int], first_choice: int = 0) -> DataFrame:
+    """Each fingerprint once per mask: rows (choice, key, fingerprint), the masks numbered from ``first_choice``."""
+    signed = [int(np.uint64(m).astype(np.int64)) for m in masks]
+    keys = F.explode(
+        F.array(*[
+            F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key"))
+            for i, m in enumerate(signed, first_choice)
+        ])
+    )
+    return prints.select(keys.alias("k"), "fingerprint").select("k.choice", "k.key", "fingerprint")
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, max_group: int = MAX_GROUP) -> DataFrame:
     """Links (left, right) that connect all fingerprints within ``max_bits`` of each other.
 
     ``prints`` holds distinct fingerprints in the bigint column ``fingerprint``.
+    Members of groups above ``max_group`` are grouped anew by finer blocks,
+    which find the same links; then a group's fingerprints agree in two thirds
+    of their bits, so that its size is bounded.
     """
-    masks = [int(np.uint64(m).astype(np.int64)) for m in block_masks(prints.count(), max_bits)]
-    keys = F.explode(
-        F.array(*[F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(masks)])
+    masks = block_masks(blocks_for(prints.count(), max_bits), max_bits)
+    members, group = in_groups(prints, masks), ["choice", "key"]
+    crowded = stored(
+        members.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_group).select(*group), "crowded_groups"
     )
+    split = members.join(crowded, group, "left_semi").select("fingerprint").distinct()
     grouped = (
-        prints.select(keys.alias("k"), "fingerprint")
-        .select("k.choice", "k.key", "fingerprint")
-        .repartition("choice", "key")
-        .sortWithinPartitions("choice", "key")
+        members.join(crowded, group, "left_anti")
+        .unionByName(in_groups(split, block_masks(3 * max_bits, max_bits), len(masks)))
+        .repartition(*group)
+        .sortWithinPartitions(*group)
     )
     return grouped.mapInArrow(_links_of_sorted_rows(max_bits), "left bigint, right bigint").distinct()
 
