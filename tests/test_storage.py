@@ -35,6 +35,20 @@ def test_csv_reader_null_tokens_and_missing_file(spark, scratch_dir):
         csv.read_csv_tables(spark, scratch_dir, ["missing_table"])
 
 
+def test_single_line_csv_is_read_by_several_tasks(spark, scratch_dir):
+    lines = spark.range(20_000).selectExpr("id", "id * 2 AS twice").coalesce(1)
+    csv.write_table_csv(lines, f"{scratch_dir}/lines")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        whole = csv.read_csv_tables(spark, scratch_dir, ["lines"])["lines"]
+        split = csv.read_csv_tables(spark, scratch_dir, ["lines"], single_line=("lines",))["lines"]
+        tasks = [df.select(F.spark_partition_id()).distinct().count() for df in (whole, split)]
+        assert tasks[0] == 1 < tasks[1]
+        assert split.count() == 20_000 and whole.exceptAll(split).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_typed_counts_bad_fields(spark, scratch_dir):
     with open(f"{scratch_dir}/items.csv", "w") as f:
         f.write("x,y,z\n1,2.50,abc\n,two,3\n")

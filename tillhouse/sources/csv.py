@@ -2,8 +2,9 @@
 
 Files are RFC 4180 style: a header row, ``"`` quotes, a doubled ``""`` for
 a quote inside a field, and fields that hold a comma, quote, carriage
-return or newline quoted. Files are read with ``multiLine`` so quoted line
-breaks survive, and white space is never trimmed.
+return or newline quoted. White space is never trimmed. Quoted line breaks
+survive, for which one task has to read a whole file; large files of tables
+known to hold none can be read by many tasks instead.
 """
 
 from __future__ import annotations
@@ -40,28 +41,34 @@ def table_csv_path(csv_dir: str, name: str) -> str:
     return f"{csv_dir.rstrip('/')}/{name}"
 
 
-def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
-    """One header-named CSV table as text; missing-value tokens become null."""
+def read_csv_table(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """One header-named CSV table as text; missing-value tokens become null.
+
+    Without ``line_breaks`` in fields, a file is split over many tasks.
+    """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"source table file missing: {path}")
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", line_breaks).option("inferSchema", "false").csv(path)
     return raw.select(*[null_tokens_to_null(F.col(c)).alias(c) for c in raw.columns])
 
 
-def read_csv_tables(spark: SparkSession, csv_dir: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
+def read_csv_tables(
+    spark: SparkSession, csv_dir: str, names=SOURCE_TABLES, single_line: tuple[str, ...] = ()
+) -> dict[str, DataFrame]:
     """The source tables from ``<csv_dir>/<table>`` (a file or a folder of files).
 
     Columns are matched by header name; every value stays text except the
     standard missing-value tokens, which become null. A missing table is an
-    error, raised before anything is read.
+    error, raised before anything is read. ``single_line`` names tables whose
+    fields hold no line breaks.
     """
     for name in names:
         if not path_exists(spark, table_csv_path(csv_dir, name)):
             raise FileNotFoundError(f"source table file missing: {table_csv_path(csv_dir, name)}")
-    return {name: read_csv_table(spark, table_csv_path(csv_dir, name)) for name in names}
+    return {name: read_csv_table(spark, table_csv_path(csv_dir, name), name not in single_line) for name in names}
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """Bulk-load a CSV by position into ``schema``, keeping rows that do not parse.
 
     The header row is skipped; columns are taken by position. A field that
@@ -72,6 +79,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     raw = (
         spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", line_breaks)
         .option("enforceSchema", "true")
         .option("nullValue", "")
         .schema(text_schema)
