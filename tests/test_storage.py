@@ -10,6 +10,7 @@ from tillhouse.operators.clean import clean_tables
 from tillhouse.plans import etl, jobs
 from tillhouse.schema import TABLES
 from tillhouse.sources import csv, layers
+from tillhouse.sources.tables import read_declared_table
 
 
 def test_csv_export_round_trip(spark, data_dir, scratch_dir):
@@ -140,3 +141,19 @@ def test_upsert_batch_wins_and_rerun_changes_nothing(spark, scratch_dir):
     assert got == [("", "nokey"), ("1", "new"), ("2", "keep-later"), ("3", "added-later")]
     twice = etl.upsert_raw_table(spark, scratch_dir, "t", batch, "transaction_id", "_ord")
     assert sorted((r[0] or "", r[1]) for r in twice.collect()) == got
+
+
+def test_declared_tables_need_their_keys_but_not_their_other_columns(spark, scratch_dir):
+    spark.sql("SELECT 1L AS category_id, 'extra' AS colour").write.parquet(f"{scratch_dir}/categories.parquet")
+    read = read_declared_table(spark, scratch_dir, "categories")
+    assert [tuple(r) for r in read.collect()] == [(1, None, None)]
+    spark.sql("SELECT 1L AS product_id, 'bag' AS product_name").write.parquet(f"{scratch_dir}/products.parquet")
+    with pytest.raises(ValueError, match="category_id"):
+        read_declared_table(spark, scratch_dir, "products")
+
+
+def test_exports_never_replace_a_folder(spark, scratch_dir):
+    rows = spark.range(3)
+    csv.write_table_csv(rows, f"{scratch_dir}/out")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        csv.write_table_csv(rows, f"{scratch_dir}/out")

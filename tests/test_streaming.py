@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows
 from tillhouse.operators import analytics, checks, warehouse
 from tillhouse.operators.clean import clean_table
 from tillhouse.plans import jobs
+from tillhouse.sources import layers
 from tillhouse.streaming import jobs as stream_jobs
 
 
@@ -32,7 +33,7 @@ def test_sales_stream_restarts_without_double_counting(spark, data_dir, scratch_
     stream_jobs.stream_sales_metrics(stream, out, ckpt, "2023-01-01", "2024-12-31")
     # a rerun with nothing new changes nothing
     stream_jobs.stream_sales_metrics(stream, out, ckpt, "2023-01-01", "2024-12-31")
-    got = spark.read.parquet(out).orderBy("month").collect()
+    got = layers.read_stored(spark, out).orderBy("month").collect()
     raw = spark.read.parquet(src)
     doubled = raw.unionByName(raw)
     want = analytics.monthly_sales(warehouse.fact_sales(clean_table(doubled, "sales_transactions")), "2023-01-01", "2024-12-31").orderBy("month").collect()
@@ -55,3 +56,13 @@ def test_line_stream_quarantine_equals_batch(spark, data_dir):
         jobs.cleaned(spark, source, "products"),
     )
     assert_same_rows(got, want.collect())
+
+
+def test_stream_totals_keep_two_versions_per_run(spark, data_dir, scratch_dir):
+    split_into_files(f"{data_dir}/odd/sales_transactions.parquet", scratch_dir, "part", 4)
+    stream = stream_jobs.read_table_stream(spark, scratch_dir, "sales_transactions", "*.parquet", max_files=1)
+    out = f"{scratch_dir}/out"
+    stream_jobs.stream_sales_metrics(stream, out, f"{scratch_dir}/ckpt", "2023-01-01", "2024-12-31")
+    assert len(layers.version_names(spark, out)) == 2
+    want = jobs.monthly_sales(spark, f"{data_dir}/odd").collect()
+    assert_same_rows(layers.read_stored(spark, out).orderBy("month").collect(), want, ordered=True)

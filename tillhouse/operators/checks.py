@@ -404,31 +404,30 @@ def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 QUARANTINE_REASONS = ("null_key", "orphan_transaction", "orphan_product", "bad_quantity", "line_total")
 
 
+def known_keys(table: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of a table, in one column ``known_<key>``."""
+    name = f"known_{key}"
+    return table.select(F.col(key).alias(name)).where(F.col(name).isNotNull()).distinct()
+
+
 def tag_line_problems(
     sales_items: DataFrame, sales_transactions: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Each sales line with the first rule it breaks, or a null reason.
+    """Each sales line with the first rule it breaks, or a null reason."""
+    return tag_lines_by_keys(
+        sales_items, known_keys(sales_transactions, "transaction_id"), known_keys(products, "product_id")
+    )
+
 
-    Existence of the receipt and the product is looked up against their
-    distinct keys, so every line matches at most one row and none is lost or
-    repeated. The distinct product list has a fixed size and is broadcast
-    after a size check; receipts are joined by a shuffle on a near-unique key.
+def tag_lines_by_keys(sales_items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
+    """As ``tag_line_problems``, for receipts and products given by their ``known_keys``.
+
+    The keys are distinct, so every line matches at most one row and none is
+    lost or repeated.
     """
-    receipts = (
-        sales_transactions.select(F.col("transaction_id").alias("_t"))
-        .where(F.col("_t").isNotNull())
-        .distinct()
-        .withColumn("_has_t", F.lit(True))
-    )
-    known_products = (
-        products.select(F.col("product_id").alias("_p"))
-        .where(F.col("_p").isNotNull())
-        .distinct()
-        .withColumn("_has_p", F.lit(True))
-    )
-    lines = sales_items.join(receipts, sales_items["transaction_id"] == receipts["_t"], "left").join(
-        known_products, F.col("product_id") == known_products["_p"], "left"
-    )
+    lines = sales_items.join(
+        receipts.withColumn("_has_t", F.lit(True)), F.col("transaction_id") == F.col("known_transaction_id"), "left"
+    ).join(products.withColumn("_has_p", F.lit(True)), F.col("product_id") == F.col("known_product_id"), "left")
     reason = (
         F.when(F.col("item_id").isNull(), "null_key")
         .when(F.col("_has_t").isNull(), "orphan_transaction")

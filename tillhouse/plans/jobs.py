@@ -19,10 +19,10 @@ from tillhouse.functions.calendar import as_date, text_range_prefilter
 from tillhouse.operators import analytics, approx, checks, forecast, identity, insights, risk, star, warehouse
 from tillhouse.operators import clean as clean_ops
 from tillhouse.operators.clean import clean_table, clean_tables
-from tillhouse.schema import TABLES
+from tillhouse.schema import SOURCE_TABLES, TABLES
 from tillhouse.plans import build, etl, report
 from tillhouse.sources import csv, layers
-from tillhouse.sources.tables import read_source_tables, read_table
+from tillhouse.sources.tables import read_declared_table, read_source_tables, read_table
 from tillhouse.streaming import jobs as stream_jobs
 
 DEFAULT_START = dt.date(2023, 1, 1)
@@ -310,7 +310,8 @@ def run_etl(
     number of failing checks.
     """
     lake = job_lake(spark, source_dir, "run_etl", lake_dir)
-    return etl.run_etl(spark, raw_tables(spark, source_dir), lake, raise_on_failure=raise_on_failure)
+    declared = {name: read_declared_table(spark, source_dir, name) for name in SOURCE_TABLES}
+    return etl.run_etl(spark, declared, lake, raise_on_failure=raise_on_failure)
 
 
 def load_raw(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -487,7 +488,7 @@ def stream_sales_metrics(
     out, ckpt = stream_jobs.job_paths(lake, f"sales_metrics_{as_date(start)}_{as_date(end)}")
     receipts = stream_jobs.read_table_stream(spark, source_dir, "sales_transactions")
     stream_jobs.stream_sales_metrics(receipts, out, ckpt, start, end)
-    return stream_jobs.read_stream_output(spark, out).orderBy("month")
+    return layers.read_stored(spark, out).orderBy("month")
 
 
 def stream_product_returns(
@@ -498,7 +499,7 @@ def stream_product_returns(
     out, ckpt = stream_jobs.job_paths(lake, f"product_returns_{as_date(start)}_{as_date(end)}")
     returns = stream_jobs.read_table_stream(spark, source_dir, "sales_returns")
     stream_jobs.stream_product_returns(returns, out, ckpt, start, end)
-    return stream_jobs.read_stream_output(spark, out)
+    return layers.read_stored(spark, out)
 
 
 def stream_validate_lines(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -600,7 +601,7 @@ def period_report(
 ) -> DataFrame:
     """Write the three report sections for one date range; one row per section."""
     lake = job_lake(spark, source_dir, "period_report", lake_dir)
-    out = f"{lake}/reports/{as_date(start).isoformat()}_{as_date(end).isoformat()}"
+    out = f"{lake}/reports/{as_date(start).isoformat()}_{as_date(end).isoformat()}/{layers.new_name()}"
     return report.period_report(
         spark,
         _fact_sales_in_range(spark, source_dir, start, end),
@@ -616,4 +617,4 @@ def period_report(
 def export_raw_csv(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Export each cleaned table as CSV text, one folder per table; rows written per table."""
     lake = job_lake(spark, source_dir, "export_raw_csv", lake_dir)
-    return csv.export_tables(spark, all_cleaned(spark, source_dir), f"{lake}/csv")
+    return csv.export_tables(spark, all_cleaned(spark, source_dir), f"{lake}/csv/{layers.new_name()}")

@@ -125,7 +125,8 @@ def period_report(
     """Sales metrics, returns by category and returned shares for one date range.
 
     Each section is written as Parquet (typed) and as a formatted CSV for
-    the report page. Returns one row per section with its rows and folder.
+    the report page, in new folders in ``out_dir``. Returns one row per section
+    with its rows and folder.
     """
     start, end = analytics.check_range(start, end)
     metrics = analytics.sales_metrics(fact_sales, start, end)
@@ -134,12 +135,10 @@ def period_report(
     rows = []
     for section, df in (("sales_metrics", metrics), ("returns_analysis", by_category), ("returned_share", shares)):
         path = f"{out_dir.rstrip('/')}/{section}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
+        df.coalesce(1).write.parquet(path)
         written = spark.read.parquet(path)
         n = written.count()
-        format_results(written).coalesce(1).write.mode("overwrite").option("header", True).csv(
-            f"{path}_formatted"
-        )
+        format_results(written).coalesce(1).write.option("header", True).csv(f"{path}_formatted")
         rows.append((section, start, end, n, path))
     return spark.createDataFrame(
         rows, "section string, start_date date, end_date date, row_count bigint, path string"

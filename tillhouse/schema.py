@@ -92,6 +92,11 @@ class TableSpec:
     def of_kind(self, *kinds: str) -> list[str]:
         return [c.name for c in self.columns if c.kind in kinds]
 
+    @property
+    def source_schema(self) -> T.StructType:
+        """The table as extracted: whole-number ids, everything else text."""
+        return T.StructType([T.StructField(c.name, T.LongType() if c.kind == "id" else T.StringType(), True) for c in self.columns])
+
     @property
     def clean_schema(self) -> T.StructType:
         return T.StructType([T.StructField(c.name, c.spark_type, True) for c in self.columns])

@@ -92,6 +92,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for folders that the calling job has made itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path exists and is a folder, asked of the file system that owns it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

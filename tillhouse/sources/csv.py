@@ -99,7 +99,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, line_br
 
 
 def export_csv(df: DataFrame, path: str) -> int:
-    """Write a table as UTF-8 CSV with a header; returns the rows written.
+    """Write a table as UTF-8 CSV with a header into a new folder; returns the rows written.
 
     Dates are ``yyyy-MM-dd``, booleans ``TRUE``/``FALSE``, nulls empty
     fields and empty text ``""``, so reading back with the same schema gives
@@ -117,8 +117,8 @@ def export_csv(df: DataFrame, path: str) -> int:
 
 
 def write_table_csv(df: DataFrame, path: str) -> int:
-    """Write ``df`` as CSV; returns the rows found when the files are read back."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write ``df`` as CSV into a new folder; returns the rows found when the files are read back."""
+    df.write.mode("error").options(**WRITE_OPTIONS).csv(path)
     return df.sparkSession.read.options(**CSV_OPTIONS).csv(path).count()
 
 
@@ -148,7 +148,7 @@ def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
 
 
 def export_tables(spark: SparkSession, cleaned: dict[str, DataFrame], csv_dir: str) -> DataFrame:
-    """Export each cleaned table to its own folder; one row per table with rows written."""
+    """Export each cleaned table to a new folder of its own in ``csv_dir``; one row per table with rows written."""
     rows = [(name, export_csv(df, table_csv_path(csv_dir, name))) for name, df in cleaned.items()]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 

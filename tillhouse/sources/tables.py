@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schema import SOURCE_TABLES
+from tillhouse.schema import SOURCE_TABLES, TABLES, required_columns
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -23,3 +23,17 @@ def read_source_tables(
 ) -> dict[str, DataFrame]:
     """The named source tables, lazily; nothing is scanned until an action."""
     return {name: read_table(spark, source_dir, name) for name in names}
+
+
+def read_declared_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One source table by its declared schema.
+
+    A missing key or reference column is an error, as is a column of another
+    type. Any other column that the extract lacks is null, and columns it has in
+    excess are left out.
+    """
+    found = read_table(spark, source_dir, name).columns
+    missing = [column for table, column in required_columns() if table == name and column not in found]
+    if missing:
+        raise ValueError(f"{name} lacks required columns: {', '.join(missing)}")
+    return spark.read.schema(TABLES[name].source_schema).parquet(table_path(source_dir, name))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import analytics, checks, warehouse
 from tillhouse.operators.clean import clean_table
-from tillhouse.session import is_folder
+from tillhouse.session import child_names, is_folder, remove_folder
 from tillhouse.sources import layers
 from tillhouse.sources.tables import table_path
 
@@ -36,9 +36,18 @@ def read_table_stream(
     return stream.parquet(folder)
 
 
-def _overwrite_each_batch(path: str):
+def _replace_each_batch(path: str):
+    """Store every batch as the newest version of the table at ``path``.
+
+    Of the versions that this run makes, the last two stay: one to read and one
+    for readers that have just begun.
+    """
+    made: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        made.append(layers.store_table(batch, path))
+        if len(made) > 2:
+            remove_folder(batch.sparkSession, made.pop(0))
 
     return write
 
@@ -62,15 +71,15 @@ def stream_sales_metrics(
 
     The running state is one row per month, so it is bounded by the
     calendar, not by the data. There is no watermark: a back-dated receipt,
-    however late, is added to its own month. Each micro-batch rewrites the
-    whole (small) monthly table, so replaying a batch after a failure gives
-    the same table.
+    however late, is added to its own month. Each micro-batch stores the
+    whole (small) monthly table anew, so replaying a batch after a failure
+    gives the same table. Read it with ``layers.read_stored``.
     """
     cleaned = clean_table(receipts, "sales_transactions")
     monthly = analytics.monthly_sales(warehouse.fact_sales(cleaned), start, end)
     writer = (
         monthly.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(output_path))
+        .foreachBatch(_replace_each_batch(output_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -94,7 +103,7 @@ def stream_product_returns(
     per_product = analytics.product_returns(warehouse.fact_returns(cleaned), start, end)
     writer = (
         per_product.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(output_path))
+        .foreachBatch(_replace_each_batch(output_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -112,21 +121,26 @@ def stream_validate_lines(
 ) -> StreamingQuery:
     """Validate sales lines as they arrive: load good rows, quarantine bad ones.
 
-    Receipts and products are complete reference tables; each arriving line
-    is looked up against their distinct ids (a stream-static join), tagged
-    with the first rule it breaks, and written to ``loaded`` or
-    ``quarantine`` under a folder named by the batch id. A replayed batch
-    replaces its own folder, so no row is lost or repeated.
+    Receipts and products are complete reference tables. Their distinct ids
+    are stored once, when the stream starts; each micro-batch of lines is joined
+    to them, tagged with the first rule a line breaks, and written to ``loaded``
+    or ``quarantine`` as a table named by the batch id. A replayed batch makes a
+    new version of its own table, so no row is lost or repeated.
     """
+    spark = lines.sparkSession
+    known = {}
+    for key, table in (("transaction_id", sales_transactions), ("product_id", products)):
+        path = f"{output_dir}/known/{key}"
+        layers.store_table(checks.known_keys(table, key), path)
+        known[key] = layers.read_stored(spark, path)
     cleaned = clean_table(lines, "sales_items")
-    tagged = checks.tag_line_problems(cleaned, sales_transactions, products)
+    tagged = checks.tag_lines_by_keys(cleaned, known["transaction_id"], known["product_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        good = batch.where(F.col("reason").isNull()).drop("reason")
-        bad = batch.where(F.col("reason").isNotNull()).select("item_id", "transaction_id", "product_id", "reason")
-        good.write.mode("overwrite").parquet(f"{output_dir}/loaded/batch_id={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{output_dir}/quarantine/batch_id={batch_id}")
+        good, bad = checks.split_tagged_lines(batch)
+        layers.store_table(good, f"{output_dir}/loaded/batch-{batch_id}")
+        layers.store_table(bad, f"{output_dir}/quarantine/batch-{batch_id}")
         batch.unpersist()
 
     writer = tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
@@ -134,13 +148,10 @@ def stream_validate_lines(
     return _run(writer.start(), wait)
 
 
-def read_stream_output(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def read_validated(spark: SparkSession, output_dir: str, which: str) -> DataFrame:
     """All rows written so far to ``loaded`` or ``quarantine``, across batches."""
-    return spark.read.parquet(f"{output_dir}/{which}").drop("batch_id")
+    batches = [layers.newest_version(spark, f"{output_dir}/{which}/{name}") for name in child_names(spark, f"{output_dir}/{which}")]
+    return spark.read.parquet(*[folder for folder in batches if folder])
 
 
 def job_paths(lake_dir: str, job: str) -> tuple[str, str]:
