@@ -177,6 +177,18 @@ def test_decontamination_catches_changed_numbers_and_names(spark, docs, nothing)
     assert find_contamination(nothing, items).count() == 0 and find_contamination(docs, items.limit(0)).count() == 0
 
 
+def test_decontamination_judges_each_place_by_itself(spark):
+    rest = "along the river where they sit down on the grass and eat whatever is left until the sun has set"
+    item = f"Tom buys 3 apples and 5 pears at the market near Berlin and gives 2 of them to Anna before going home {rest}"
+    variant = f"Jim buys 30 apples and 7 pears at the market near Paris and gives 4 of them to Lena before going home {rest}"
+    phrases = [f"{a} buys {n} apples and {n + 2} pears at the market near {b} and leaves." for n, (a, b) in enumerate([("Ben", "Rome"), ("Eva", "Oslo"), ("Kim", "Bern")] * 5)]
+    filler = " ".join(f"w{'abcdefghij'[i % 10]}x" for i in range(40))
+    texts = [f"{item} {variant}", f"{filler} ".join([*phrases, item, *phrases]), item.replace(" home ", f" home {filler} "), f"{filler} ".join(phrases)]
+    rows = documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])
+    found = find_contamination(rows, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["reparameterised"]) for r in found) == [(0, False), (1, False), (2, False)]
+
+
 def test_fullest_filling_is_the_best_choice():
     rng = random.Random(4)
     for _ in range(200):

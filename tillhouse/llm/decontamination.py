@@ -5,7 +5,9 @@ of their type, which turns a question into a template. A document contains a
 question if it has nearly all of the question's five-word template windows.
 The values behind the placeholders must then correspond: if "Ann" became
 "Tom" once, it must be "Tom" nearly everywhere. That keeps re-worded
-parameters and leaves texts that only look alike in form.
+parameters and leaves texts that only look alike in form. Each stretch of a
+document where the question may stand is judged by itself, so neither common
+phrases elsewhere nor a second version of the question speak against it.
 
 All documents' windows are tested against a bitmap of the benchmark's window
 hashes where they are, so only the few that may match are shuffled to the
@@ -119,6 +121,30 @@ def membership_test(hashes: DataFrame):
     return may_contain
 
 
+def occurrences(matches: DataFrame) -> DataFrame:
+    """Put each window match into the places of the document where its item may stand.
+
+    A match says where the item would begin. Places are half as long as the
+    item and overlap by half, so beginnings that differ by a few inserted or
+    missing words share one, and a second copy of the item lies in another.
+    The whole document is a place too, for items that are spread over it. At
+    one place, each item window keeps the match that most others line up with.
+    """
+    source = ["doc_id", "text_hash", "item_id"]
+    match = F.struct("item_at", "codes", "item_tokens", "doc_tokens")
+    step = F.greatest(F.lit(1), F.floor(F.col("item_length") / 4))
+    nth = F.floor((F.col("doc_at") - F.col("item_at")) / step)
+    return (
+        matches.groupBy(*source, nth.alias("nth"), (F.col("doc_at") - F.col("item_at")).alias("begin"))
+        .agg(F.collect_set(match).alias("line"))
+        .select(*source, "begin", "line", F.explode(F.array("nth", F.col("nth") + 1, F.lit(None).cast("bigint"))).alias("place"))
+        .select(*source, "place", "begin", F.size("line").alias("in_line"), F.explode("line").alias("m"))
+        .groupBy(*source, "place", "m.item_at")
+        .agg(F.max_by("m", F.struct("in_line", -F.col("begin"))).alias("m"))
+        .select(*source, "place", "m.*")
+    )
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -129,12 +155,12 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document and benchmark item it contains.
 
-    ``overlap`` is the share of the item's template windows found,
-    ``consistency`` the share of placeholder values that correspond, and
-    ``reparameterised`` tells whether any value differs from the item's.
-    Null and empty texts contain nothing, and items with under five words or
-    hardly any literal words cannot be recognised. Rows that repeat an id count
-    as one document or item. Only the named columns are read.
+    ``overlap`` is the share of the item's template windows found at the place
+    that matches best, ``consistency`` the share of placeholder values that
+    correspond there, and ``reparameterised`` tells whether any value differs
+    from the item's. Null and empty texts contain nothing, and items with under
+    five words or hardly any literal words cannot be recognised. Rows that
+    repeat an id count as one document or item. Only the named columns are read.
     """
     literals = F.size(F.filter("w.codes", lambda c: ~is_slot(c)))
     items = stored(
@@ -147,40 +173,48 @@ def find_contamination(
                 F.col("w.tokens").alias("item_tokens"), F.col("w.codes").alias("codes")),
         "benchmark_windows",
     )
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
+    sizes = items.groupBy("item_id").agg(
+        F.countDistinct("item_at").alias("item_windows"), (F.max("item_at") + WINDOW_WORDS).alias("item_length")
+    )
     may_match = membership_test(items.select("hash").distinct())
     found = docs.select(
-        F.col(id_col).alias("doc_id"), F.explode(template_windows(F.col(text_col), may_match)).alias("w")
-    ).select("doc_id", F.col("w.hash").alias("hash"), F.col("w.tokens").alias("doc_tokens"))
-    matches = stored(found.join(items, "hash"), "template_matches")
-
+        F.col(id_col).alias("doc_id"),
+        F.xxhash64(text_col).alias("text_hash"),
+        F.explode(template_windows(F.col(text_col), may_match)).alias("w"),
+    ).select("doc_id", "text_hash", F.col("w.hash").alias("hash"), F.col("w.at").alias("doc_at"), F.col("w.tokens").alias("doc_tokens"))
+    matches = stored(found.join(items, "hash").join(sizes.drop("item_windows"), "item_id"), "template_matches")
+    placed = stored(occurrences(matches), "template_places")
+
+    where = ["doc_id", "text_hash", "item_id", "place"]
     overlap = (
-        matches.groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("item_at").alias("matched_windows"))
-        .join(sizes, "item_id")
+        placed.groupBy(*where)
+        .agg(F.count(F.lit(1)).alias("matched_windows"))
+        .join(sizes.drop("item_length"), "item_id")
         .withColumn("overlap", F.col("matched_windows") / F.col("item_windows"))
         .where(F.col("overlap") >= MIN_OVERLAP)
     )
     slots = F.filter(F.arrays_zip("codes", "item_tokens", "doc_tokens"), lambda s: is_slot(s["codes"]))
     values = (
-        matches.select("doc_id", "item_id", F.explode(slots).alias("s"))
-        .groupBy("doc_id", "item_id", F.lower("s.item_tokens").alias("item_value"), F.lower("s.doc_tokens").alias("doc_value"))
+        placed.select(*where, F.explode(slots).alias("s"))
+        .groupBy(*where, F.lower("s.item_tokens").alias("item_value"), F.lower("s.doc_tokens").alias("doc_value"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("doc_id", "item_id", "item_value")
+        .groupBy(*where, "item_value")
         .agg(F.sum("n").alias("n"), F.max("n").alias("same"), F.max_by("doc_value", "n").alias("doc_value"))
-        .groupBy(F.col("doc_id").alias("slot_doc"), F.col("item_id").alias("slot_item"))
+        .groupBy(*[F.col(c).alias(f"slot_{c}") for c in where])
         .agg(
             (F.sum("same") / F.sum("n")).alias("consistency"),
             F.bool_or(F.col("item_value") != F.col("doc_value")).alias("reparameterised"),
         )
     )
-    same_pair = F.col("doc_id").eqNullSafe(F.col("slot_doc")) & F.col("item_id").eqNullSafe(F.col("slot_item"))
-    return (
-        overlap.join(values, same_pair, "left")
-        .select(
-            "doc_id", "item_id", "matched_windows", "item_windows", "overlap",
-            F.coalesce("consistency", F.lit(1.0)).alias("consistency"),
-            F.coalesce("reparameterised", F.lit(False)).alias("reparameterised"),
-        )
+    same_place = F.lit(True)
+    for c in where:
+        same_place = same_place & F.col(c).eqNullSafe(F.col(f"slot_{c}"))
+    judged = (
+        overlap.join(values, same_place, "left")
+        .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
+        .withColumn("reparameterised", F.coalesce("reparameterised", F.lit(False)))
         .where(F.col("consistency") >= MIN_CONSISTENCY)
     )
+    measures = ["matched_windows", "item_windows", "overlap", "consistency", "reparameterised"]
+    best = F.struct("overlap", "consistency", ~F.col("reparameterised"))
+    return judged.groupBy("doc_id", "item_id").agg(F.max_by(F.struct(*measures), best).alias("m")).select("doc_id", "item_id", "m.*")
