@@ -189,6 +189,13 @@ def test_decontamination_judges_each_place_by_itself(spark):
     assert sorted((r["doc_id"], r["reparameterised"]) for r in found) == [(0, False), (1, False), (2, False)]
 
 
+def test_decontamination_finds_copies_in_other_letter_case(spark):
+    item = "Anna Weber lives in Berlin. Her brother Tom moved to Paris in 1998. Every June Anna visits Tom. How often did Anna see Paris?"
+    rows = documents(spark, [(i, t, None, None) for i, t in enumerate([item.lower(), item.upper(), item.title(), item.lower().replace("1998", "2003")])])
+    found = find_contamination(rows, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["reparameterised"]) for r in found) == [(0, False), (1, False), (2, False), (3, True)]
+
+
 def test_fullest_filling_is_the_best_choice():
     rng = random.Random(4)
     for _ in range(200):

@@ -8,6 +8,8 @@ The values behind the placeholders must then correspond: if "Ann" became
 parameters and leaves texts that only look alike in form. Each stretch of a
 document where the question may stand is judged by itself, so neither common
 phrases elsewhere nor a second version of the question speak against it.
+Windows are also compared with their names as plain words, so that a copy in
+lower case or in capitals is found.
 
 All documents' windows are tested against a bitmap of the benchmark's window
 hashes where they are, so only the few that may match are shuffled to the
@@ -41,29 +43,36 @@ TOKEN = r"\p{N}+(?:[.,:/]\p{N}+)*|\p{L}[\p{L}\p{M}]*"
 MIN_BITMAP, MAX_BITMAP = 1 << 12, 1 << 16
 
 
-def template_code(word: Column) -> Column:
-    """The type of a number, name or unit; a hash of any other word regardless of case."""
-    first = F.substring(word, 1, 1)
+def plain_code(word: Column) -> Column:
+    """The type of a number or unit; a hash of any other word regardless of case."""
     lower = F.lower(word)
     return (
-        F.when(first.between("0", "9"), F.lit(NUMBER).cast("bigint"))
-        .when((first != F.substring(lower, 1, 1)) & (word != F.upper(word)), F.lit(NAME).cast("bigint"))
+        F.when(F.substring(word, 1, 1).between("0", "9"), F.lit(NUMBER).cast("bigint"))
         .when(lower.isin(*UNITS), F.lit(UNIT).cast("bigint"))
         .otherwise(F.xxhash64(lower))
     )
 
 
+def is_name(word: Column) -> Column:
+    first = F.substring(word, 1, 1)
+    return (first != F.lower(first)) & (word != F.upper(word))
+
+
 def is_slot(code: Column) -> Column:
     return code.between(NUMBER, UNIT)
 
 
 def template_windows(text: Column, keep) -> Column:
-    """Structs (hash, at, tokens, codes) of a text's template windows that pass ``keep(hash)``."""
+    """Structs (hash, at, tokens, codes) of a text's template windows that pass ``keep(hash)``.
 
-    def windows(tokens: Column, codes: Column) -> Column:
+    A window with names has two hashes: one with placeholders for them, and
+    one of the names themselves, which a copy in other letter case shares.
+    """
+
+    def windows(tokens: Column, codes: Column, hashed: Column) -> Column:
         hashes = F.transform(
-            F.slice(codes, F.lit(1), F.size(codes) - (WINDOW_WORDS - 1)),
-            lambda c, i: F.xxhash64(c, *[F.get(codes, i + n) for n in range(1, WINDOW_WORDS)]),
+            F.slice(hashed, F.lit(1), F.size(hashed) - (WINDOW_WORDS - 1)),
+            lambda c, i: F.xxhash64(c, *[F.get(hashed, i + n) for n in range(1, WINDOW_WORDS)]),
         )
         kept = F.transform(
             hashes,
@@ -79,12 +88,14 @@ def template_windows(text: Column, keep) -> Column:
         )
         return F.filter(kept, lambda w: w.isNotNull())
 
+    def both(tokens: Column, plain: Column) -> Column:
+        codes = F.transform(plain, lambda c, i: F.when(is_name(F.get(tokens, i)), F.lit(NAME).cast("bigint")).otherwise(c))
+        return let(codes, lambda c: F.array_distinct(F.concat(windows(tokens, c, c), windows(tokens, c, plain))))
+
     tokens = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
     return let(
         tokens,
-        lambda t: F.when(
-            F.size(t) >= WINDOW_WORDS, let(F.transform(t, template_code), lambda c: windows(t, c))
-        ),
+        lambda t: F.when(F.size(t) >= WINDOW_WORDS, let(F.transform(t, plain_code), lambda p: both(t, p))),
     )
 
 
