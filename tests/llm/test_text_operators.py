@@ -196,6 +196,14 @@ def test_decontamination_finds_copies_in_other_letter_case(spark):
     assert sorted((r["doc_id"], r["reparameterised"]) for r in found) == [(0, False), (1, False), (2, False), (3, True)]
 
 
+def test_decontamination_finds_exact_copies_of_short_questions(spark):
+    items = spark.createDataFrame([(1, "What is 12 + 35 * 4?"), (2, "Who wrote Faust?"), (3, "?")], "item_id long, text string")
+    texts = ["First: what is 12 + 35 * 4? Then", "What is 12 + 35 * 5?", "What is 12 - 35 * 4?", "... WHO WROTE FAUST", "Who wrote it? Faust", None, "What is"]
+    rows = documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])
+    found = find_contamination(rows, items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["overlap"]) for r in found) == [(0, 1, 1.0), (3, 2, 1.0)]
+
+
 def test_fullest_filling_is_the_best_choice():
     rng = random.Random(4)
     for _ in range(200):

@@ -38,6 +38,8 @@ UNITS = (
     "year", "years", "dollar", "dollars", "cent", "cents", "euro", "euros", "percent", "degree", "degrees",
 )
 TOKEN = r"\p{N}+(?:[.,:/]\p{N}+)*|\p{L}[\p{L}\p{M}]*"
+# In a short question the signs between numbers matter as well.
+TOKEN_OR_SIGN = TOKEN + r"|[\p{Sm}\p{Sc}*/%^-]"
 
 # 64-bit words of the bitmap: 32 bits for each benchmark window, within these sizes.
 MIN_BITMAP, MAX_BITMAP = 1 << 12, 1 << 16
@@ -156,6 +158,35 @@ def occurrences(matches: DataFrame) -> DataFrame:
     )
 
 
+def exact_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows (doc_id, item_id) of the items whose exact words, numbers and signs stand in a document.
+
+    Both tables have an id and a ``text``. Letter case and punctuation do not
+    count. Only places that start like some item are compared in full.
+    """
+    tokens = F.regexp_extract_all(F.lower("text"), F.lit(TOKEN_OR_SIGN), F.lit(0))
+    wanted = stored(
+        items.select("item_id", tokens.alias("t"))
+        .where(F.size("t") > 0)
+        .select("item_id", F.size("t").alias("n"), F.xxhash64(F.get("t", F.lit(0))).alias("first"), F.xxhash64("t").alias("hash")),
+        "short_items",
+    )
+    lengths = sorted(r["n"] for r in wanted.select("n").distinct().collect())
+    if not lengths:
+        return docs.select("doc_id").limit(0).crossJoin(wanted.select("item_id"))
+    may_start = membership_test(wanted.select(F.col("first").alias("hash")).distinct())
+    may_match = membership_test(wanted.select("hash").distinct())
+
+    def sequences(t: Column) -> Column:
+        starts = F.filter(F.transform(t, lambda w, i: F.when(may_start(F.xxhash64(w)), i)), lambda i: i.isNotNull())
+        fitting = lambda i: F.filter(F.array(*map(F.lit, lengths)), lambda n: i + n <= F.size(t))
+        hashes = F.transform(starts, lambda i: F.transform(fitting(i), lambda n: F.xxhash64(F.slice(t, i + 1, n))))
+        return F.array_distinct(F.filter(F.flatten(hashes), may_match))
+
+    found = docs.select("doc_id", F.explode(let(tokens, sequences)).alias("hash"))
+    return found.join(wanted, "hash").select("doc_id", "item_id").distinct()
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -169,9 +200,10 @@ def find_contamination(
     ``overlap`` is the share of the item's template windows found at the place
     that matches best, ``consistency`` the share of placeholder values that
     correspond there, and ``reparameterised`` tells whether any value differs
-    from the item's. Null and empty texts contain nothing, and items with under
-    five words or hardly any literal words cannot be recognised. Rows that
-    repeat an id count as one document or item. Only the named columns are read.
+    from the item's. Items with under five words or hardly any literal words
+    are found by their exact words and numbers only and count as one window.
+    Null and empty texts contain nothing. Rows that repeat an id count as one
+    document or item. Only the named columns are read.
     """
     literals = F.size(F.filter("w.codes", lambda c: ~is_slot(c)))
     items = stored(
@@ -228,4 +260,12 @@ def find_contamination(
     )
     measures = ["matched_windows", "item_windows", "overlap", "consistency", "reparameterised"]
     best = F.struct("overlap", "consistency", ~F.col("reparameterised"))
-    return judged.groupBy("doc_id", "item_id").agg(F.max_by(F.struct(*measures), best).alias("m")).select("doc_id", "item_id", "m.*")
+    similar = judged.groupBy("doc_id", "item_id").agg(F.max_by(F.struct(*measures), best).alias("m")).select("doc_id", "item_id", "m.*")
+    short = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).join(sizes, "item_id", "left_anti")
+    one = F.lit(1).cast("bigint")
+    return similar.unionByName(
+        exact_copies(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), short).select(
+            "doc_id", "item_id", one.alias("matched_windows"), one.alias("item_windows"),
+            F.lit(1.0).alias("overlap"), F.lit(1.0).alias("consistency"), F.lit(False).alias("reparameterised"),
+        )
+    )
