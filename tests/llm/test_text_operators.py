@@ -218,6 +218,19 @@ def test_fullest_filling_is_the_best_choice():
         assert all(n <= counts[k] for k, n in filling.items())
 
 
+def test_special_tokens_in_a_text_get_their_own_id():
+    import os
+
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    encode = packing.load_encoder(os.path.join(folder, packing.VOCABULARY))
+    expected = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ("one <|endoftext|> two<|endoftext|>", "<|endoftext|><|endoftext|>\n\n x", "<|endoftext|", "plain  text\n"):
+        assert encode(text) == expected.encode(text, add_special_tokens=False).ids
+    assert 50256 in encode("a<|endoftext|>b")
+
+
 def test_packed_sequences_hold_every_token_once(docs, nothing):
     rows = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     pieces, places = packing.pack_documents(rows, capacity=256)

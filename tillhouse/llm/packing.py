@@ -26,21 +26,23 @@ from tillhouse.llm.columns import numbered_within, stored
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# Marks in a text that the vocabulary turns into one token, whatever is around them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces leave a task in batches of about this many bytes.
 BATCH_BYTES = 16_000_000
 
 
 def load_encoder(vocabulary: str) -> Callable[[str], list[int]]:
-    """An encoder of ordinary text from a file of base64 tokens and their ranks."""
+    """An encoder of text, special tokens included, from a file of base64 tokens and their ranks."""
     import base64
 
     import tiktoken
 
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+    return lambda text: encoding.encode(text, allowed_special="all")
 
 
 def token_pieces(
