@@ -78,6 +78,15 @@ def test_quality_rules_reject_what_differs_from_its_peers(spark):
     assert not any(i >= 1000 for i in kept) and len(kept) >= 295
 
 
+def test_quality_rules_withstand_much_similar_junk(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(3, 7)))
+    clean = [(i, " ".join(word() for _ in range(80)), "en", "a") for i in range(300)]
+    junk = [(1000 + i, " ".join(word() + "###" for _ in range(80)), "en", "a") for i in range(200)]
+    kept = {r["doc_id"] for r in judge_quality(documents(spark, clean + junk)).where("kept").collect()}
+    assert not any(i >= 1000 for i in kept) and len(kept) >= 295
+
+
 def test_near_duplicates_equal_brute_force(docs, nothing, texts):
     prints = {i: text_fingerprint(t) for i, t in enumerate(texts)}
     root = {i: i for i in prints}

@@ -33,8 +33,13 @@ FEATURES = {
     "repeated_word_share": 0.1,
 }
 MIN_GROUP = 200
-CORE_SHARE = 0.75
-CONCENTRATION_STEPS = 3
+CORE_SHARE = 0.5
+# Makes the covariance of the central half of a normal sample of four statistics unbiased.
+CORE_CONSISTENCY = 2.11
+# Estimates have settled when no centre or covariance moves by more than this
+# share of its scale. Steps end by themselves; the bound is for ties that alternate.
+SETTLED = 0.01
+MAX_CONCENTRATION_STEPS = 30
 # Squared distance beyond which a document is an outlier: about one clean text
 # in 100,000 under a normal distribution of four statistics.
 MAX_DISTANCE = 28.5
@@ -180,22 +185,33 @@ def with_distance(rows: DataFrame, estimates: DataFrame, p: int) -> DataFrame:
     return out.withColumn("d2", d2).select(*rows.columns, "d2")
 
 
+def has_moved(before: DataFrame, after: DataFrame, p: int) -> bool:
+    """Whether the centre or covariance of any peer group differs between two estimates."""
+    old = before.select("peer", *[F.col(c).alias(f"old_{c}") for c in before.columns if c != "peer"])
+    moved = F.lit(False)
+    for i in range(p):
+        moved = moved | (F.abs(F.col(f"m_{i}") - F.col(f"old_m_{i}")) > SETTLED * F.sqrt(f"c_{i}_{i}"))
+        for j in range(i + 1):
+            scale = F.sqrt(F.col(f"c_{i}_{i}") * F.col(f"c_{j}_{j}"))
+            moved = moved | (F.abs(F.col(f"c_{i}_{j}") - F.col(f"old_c_{i}_{j}")) > SETTLED * scale)
+    return not after.join(old, "peer").where(moved).isEmpty()
+
+
 def minimum_covariance(rows: DataFrame, floors: list[float]) -> DataFrame:
     """Centre and covariance factor of the most alike ``CORE_SHARE`` of each peer group.
 
     Starts from medians, then repeats concentration steps: keep the rows
     nearest to the present centre and estimate again from them, which never
-    enlarges the covariance determinant. Each step is two partial aggregates
-    over the few numbers of a document.
+    enlarges the covariance determinant, until the estimates settle. Each step
+    is two partial aggregates over the few numbers of a document.
     """
     p = len(floors)
-    # Makes the covariance of the central 75 % of a normal sample unbiased.
-    consistency = 1.48
     medians = rows.groupBy("peer").agg(*[F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m_{i}") for i in range(p)])
     estimates = medians.select(
         "*", *[F.lit(floors[i] ** 2 if i == j else 0.0).alias(f"c_{i}_{j}") for i in range(p) for j in range(i + 1)]
     )
-    for step in range(CONCENTRATION_STEPS):
+    for step in range(MAX_CONCENTRATION_STEPS):
+        before = estimates
         near = with_distance(rows, cholesky(estimates, p), p)
         cut = near.groupBy("peer").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("cut"))
         core = near.join(cut, "peer").where(F.col("d2") <= F.col("cut"))
@@ -203,13 +219,15 @@ def minimum_covariance(rows: DataFrame, floors: list[float]) -> DataFrame:
             core.groupBy("peer").agg(
                 *[F.avg(f"x{i}").alias(f"m_{i}") for i in range(p)],
                 *[
-                    (consistency * F.covar_pop(f"x{i}", f"x{j}") + F.lit(floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
+                    (CORE_CONSISTENCY * F.covar_pop(f"x{i}", f"x{j}") + F.lit(floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
                     for i in range(p)
                     for j in range(i + 1)
                 ],
             ),
             f"covariance_{step}",
         )
+        if step and not has_moved(before, estimates, p):
+            break
     return cholesky(estimates, p)
 
 
