@@ -16,7 +16,7 @@ from tillhouse.llm.near_duplicates import block_masks, blocks_for, fingerprint_l
 from tillhouse.llm.quality_model import fit_quality_model, quality_score, rising_means, statistics
 from tillhouse.llm.quality_rules import judge_quality
 from tillhouse.llm.sharding import assign_shards
-from tillhouse.llm.toxicity import LexiconAutomaton, ToxicityModel, allowed_edits, fit_toxicity, toxicity_score
+from tillhouse.llm.toxicity import LexiconAutomaton, TextCounter, ToxicityModel, allowed_edits, fit_toxicity, toxicity_score
 
 # Names that the operators use for columns of their own.
 EXTRA = ("score", "n_words", "words", "node", "size", "component_id", "fingerprint", "d0", "w", "label")
@@ -136,13 +136,15 @@ def test_splitting_crowded_groups_loses_no_link(spark):
 
 
 def edit_distance(a, b):
-    row = list(range(len(b) + 1))
+    rows = [list(range(len(b) + 1))]
     for i, x in enumerate(a, 1):
         new = [i]
         for j, y in enumerate(b, 1):
-            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
-        row = new
-    return row[-1]
+            new.append(min(rows[-1][j] + 1, new[-1] + 1, rows[-1][j - 1] + (x != y)))
+            if i > 1 and j > 1 and x == b[j - 2] and y == a[i - 2]:
+                new[j] = min(new[j], rows[-2][j - 2] + 1)
+        rows.append(new)
+    return rows[-1][-1]
 
 
 def test_automaton_equals_edit_distance():
@@ -150,12 +152,19 @@ def test_automaton_equals_edit_distance():
     automaton = LexiconAutomaton(terms, [])
     for _ in range(5000):
         word = "".join(rng.choices("abcd", k=rng.randint(1, 11)))
-        near = [edit_distance(t[1:], word[1:]) for t in terms if t[0] == word[0]]
-        limits = [allowed_edits(t) for t in terms if t[0] == word[0]]
-        fitting = [d for d, limit in zip(near, limits) if d <= limit]
+        fitting = [d for t in terms if (d := edit_distance(t, word)) <= allowed_edits(t)]
         assert automaton.match(word) == (min(fitting) if fitting else None)
 
 
+def test_disguised_and_joined_terms_are_counted():
+    # Made-up texts.
+    counter = TextCounter(ToxicityModel(["idiot", "stupid"]))
+    for text in ("$tupid", "1diot", "tsupid", "id!ot", "(sTup1d!)"):
+        assert counter.counts(f"you {text} there") == (0, 1, 0)
+    assert counter.counts("you idiot/stupid, so-stupid,really") == (3, 0, 0)
+    assert counter.counts("a study of idioms, 100% stu-dio") == (0, 0, 0)
+
+
 def test_toxicity_finds_learned_terms_and_spares_quotations(spark, docs, nothing):
     # "blorfix" and "zankel" are made-up insults.
     rng = random.Random(2)

@@ -5,7 +5,7 @@ several endings, that occur almost only in toxic ones. It is kept as a trie.
 A word is matched by running the trie and the Levenshtein automata of all
 terms at once: a state is the set of trie nodes a word may have reached and
 the edits that took, so a word costs a few table look-ups however many terms
-there are, and most words end at their first letters.
+there are, and most words end after a few letters.
 
 Each match is then judged by the words around it. Terms that are quoted or
 spoken about count apart from terms that are used, and a small logistic model
@@ -14,6 +14,7 @@ turns both counts into a probability.
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -46,6 +47,9 @@ MENTION_WORDS = frozenset(
 )
 QUOTE_MARKS = "\"“”„«»‘’‹›"
 EDGES = string.punctuation + QUOTE_MARKS + "…¿¡–—"
+# Words as the lexicon is learned from them, and words with signs or digits in place of letters.
+LETTERS = re.compile(r"[^\W\d_]+")
+DISGUISED = re.compile(r"[^\W\d_]+(?:[\d@$!|*#€£+]+[^\W\d_]+)*")
 # Words whose match is remembered by each task before it starts afresh.
 MAX_REMEMBERED = 400_000
 
@@ -56,9 +60,12 @@ def allowed_edits(term: str) -> int:
 
 
 class LexiconAutomaton:
-    """Finds the lexicon term a word spells, allowing for edits after its first letter.
+    """Finds the lexicon term a word spells, allowing for edits anywhere in it.
 
     ``terms`` match whole words; ``stems`` match words that begin with them.
+    Two neighbouring letters that changed places count as one edit. A state
+    maps (node, letter) to edits; the letter is the first of such a pair, which
+    the word still has to show, and is empty otherwise.
     """
 
     def __init__(self, terms: list[str], stems: list[str], exceptions: frozenset[str] = frozenset()):
@@ -70,6 +77,7 @@ class LexiconAutomaton:
         for entries, ends in ((terms, self.term_edits), (stems, self.stem_edits)):
             for term in entries:
                 node, edits = 0, allowed_edits(term)
+                self.reach[0] = max(self.reach[0], edits)
                 for letter in term:
                     if letter not in self.children[node]:
                         self.children[node][letter] = len(self.children)
@@ -78,20 +86,21 @@ class LexiconAutomaton:
                     node = self.children[node][letter]
                     self.reach[node] = max(self.reach[node], edits)
                 ends[node] = edits
-        self.states: list[dict[int, int]] = []
+        self.states: list[dict[tuple[int, str], int]] = []
         self.numbers: dict[tuple, int] = {}
         self.steps: list[dict[str, int]] = []
-        self.first = {letter: self._state({node: 0}) for letter, node in self.children[0].items()}
+        self.start = self._state({(0, ""): 0})
 
-    def _state(self, nodes: dict[int, int]) -> int:
+    def _state(self, nodes: dict[tuple[int, str], int]) -> int:
         """The number of a state; -1 if no term can be reached any more."""
         todo = list(nodes.items())
         nodes = {}
         while todo:  # also reach what follows by leaving letters out
-            node, edits = todo.pop()
-            if edits <= self.reach[node] and edits < nodes.get(node, 99):
-                nodes[node] = edits
-                todo.extend((child, edits + 1) for child in self.children[node].values())
+            (node, awaited), edits = todo.pop()
+            if edits <= self.reach[node] and edits < nodes.get((node, awaited), 99):
+                nodes[node, awaited] = edits
+                if not awaited:
+                    todo.extend(((child, ""), edits + 1) for child in self.children[node].values())
         if not nodes:
             return -1
         key = tuple(sorted(nodes.items()))
@@ -103,33 +112,37 @@ class LexiconAutomaton:
 
     def _step(self, state: int, letter: str) -> int:
         if letter not in self.steps[state]:
-            to: dict[int, int] = {}
-            for node, edits in self.states[state].items():
-                moves = [(node, edits + 1)]
-                moves += [(child, edits + (x != letter)) for x, child in self.children[node].items()]
+            to: dict[tuple[int, str], int] = {}
+            for (node, awaited), edits in self.states[state].items():
+                if awaited:
+                    moves = [((node, ""), edits)] if letter == awaited else []
+                else:
+                    moves = [((node, ""), edits + 1)]
+                    for x, child in self.children[node].items():
+                        moves.append(((child, ""), edits + (x != letter)))
+                        if x != letter and letter in self.children[child]:
+                            moves.append(((self.children[child][letter], x), edits + 1))
                 for target, cost in moves:
                     to[target] = min(cost, to.get(target, 99))
             self.steps[state][letter] = self._state(to)
         return self.steps[state][letter]
 
     def _edits(self, state: int, ends: dict[int, int]) -> int | None:
-        found = [e for node, e in self.states[state].items() if e <= ends.get(node, -1)]
+        found = [e for (node, awaited), e in self.states[state].items() if not awaited and e <= ends.get(node, -1)]
         return min(found) if found else None
 
     def match(self, word: str) -> int | None:
         """Edits between a lower-case word and the nearest term; None if it matches none."""
-        state = self.first.get(word[:1], -1)
-        best = None
-        for letter in word[1:]:
+        state, found = self.start, []
+        for letter in word:
+            state = self._step(state, letter)
             if state < 0:
                 break
-            if self.stem_edits and (e := self._edits(state, self.stem_edits)) is not None:
-                best = e if best is None else min(best, e)
-            state = self._step(state, letter)
-        if state >= 0:
-            for ends in (self.term_edits, self.stem_edits):
-                if (e := self._edits(state, ends)) is not None:
-                    best = e if best is None else min(best, e)
+            if self.stem_edits:
+                found.append(self._edits(state, self.stem_edits))
+        else:
+            found.append(self._edits(state, self.term_edits))
+        best = min((e for e in found if e is not None), default=None)
         return None if best and word in self.exceptions else best
 
 
@@ -160,28 +173,44 @@ class TextCounter:
     def __init__(self, model: ToxicityModel):
         self.automaton = LexiconAutomaton(model.terms, model.stems, model.exceptions)
         self.clean: set[str] = set()
-        self.hits: dict[str, int] = {}
+        self.hits: dict[str, list[int]] = {}
+
+    def matches(self, word: str) -> list[int]:
+        """The edits of each term in a word, which may be several joined by punctuation.
+
+        A sign at a word's edge costs as much as the letter it replaces, so
+        only signs between letters need to be matched with them.
+        """
+        found: list[int] = []
+        for part in DISGUISED.findall(word.lower()):
+            pieces = LETTERS.findall(part)
+            hits = [e for e in map(self.automaton.match, pieces) if e is not None]
+            if not hits and len(pieces) > 1 and (e := self.automaton.match(part)) is not None:
+                hits = [e]
+            found += hits
+        return found
 
     def counts(self, text: str | None) -> tuple[int, int, int]:
         words = (text or "").split()
         different = set(words)
         for word in different - self.clean:
             if word not in self.hits:
-                edits = self.automaton.match(word.strip(EDGES).lower())
-                if edits is None:
-                    self.clean.add(word)
-                else:
+                edits = self.matches(word)
+                if edits:
                     self.hits[word] = edits
+                else:
+                    self.clean.add(word)
         used = misspelled = mentioned = 0
         if not different.isdisjoint(self.hits):
             for at, word in enumerate(words):
                 if word in self.hits:
+                    edits = self.hits[word]
+                    exact = edits.count(0)
                     if is_mentioned(words, at):
-                        mentioned += 1
-                    elif self.hits[word]:
-                        misspelled += 1
+                        mentioned += len(edits)
                     else:
-                        used += 1
+                        used += exact
+                        misspelled += len(edits) - exact
         if len(self.clean) > MAX_REMEMBERED:
             self.clean.clear()
         return used, misspelled, mentioned
