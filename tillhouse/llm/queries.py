@@ -7,14 +7,16 @@ with an integer id in every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import chat, packing, warc
 from tillhouse.llm.columns import id_fold, stored
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.language_id import fit_language_model, identify_language
+from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.near_duplicates import fingerprint_text, near_duplicates
+from tillhouse.llm.periodic_runs import find_runs
 from tillhouse.llm.quality_model import fit_quality_model, quality_score, statistics
 from tillhouse.llm.quality_rules import judge_quality
 from tillhouse.llm.sharding import assign_shards
@@ -102,3 +104,38 @@ def digest_conversations(turns: DataFrame) -> DataFrame:
     return formatted.select(
         "conv_id", chat.digests(*[F.col(c) for c in ("formatted", "starts", "ends", "mask")]).alias("d")
     ).select("conv_id", "d.*")
+
+
+def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each document is taken when sources weigh 3, 1 and 2 in turn and the mix holds 1.5 times all words."""
+    docs = read_table(spark, source_dir, "documents")
+    return mix_sources(docs, weights=(3.0, 1.0, 2.0), total_share=1.5, max_epochs=2.0)
+
+
+def digest_runs(docs: DataFrame) -> DataFrame:
+    """The most repetitive run of each document, with digests of all its runs and of its text without their repeats.
+
+    The most repetitive run has the greatest length for its period; of several,
+    the one that starts first counts. A document without runs has nulls for it.
+    """
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        better = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(better, run).otherwise(best)
+
+    best = F.aggregate("runs", F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"), more_repetitive)
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (
+        find_runs(docs)
+        .withColumn("best", best)
+        .select(
+            "doc_id",
+            F.size("runs").cast("bigint").alias("n_runs"),
+            "best.start",
+            "best.length",
+            "best.period",
+            F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
