@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.columns import let, stored
 
@@ -28,6 +29,9 @@ MIN_OVERLAP = 0.8
 MIN_CONSISTENCY = 0.8
 # Windows with fewer literal words say nothing about a question.
 MIN_LITERAL_WORDS = 2
+# With fewer different literal words, a question with other values is a statement like any other:
+# "Berlin is the capital of Germany" has the form of "What is the capital of France".
+MIN_LITERALS_TO_CHANGE = 8
 
 NUMBER, NAME, UNIT = 1, 2, 3
 # Words that are measured in, in lower case.
@@ -37,7 +41,14 @@ UNITS = (
     "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month", "months",
     "year", "years", "dollar", "dollars", "cent", "cents", "euro", "euros", "percent", "degree", "degrees",
 )
-TOKEN = r"\p{N}+(?:[.,:/]\p{N}+)*|\p{L}[\p{L}\p{M}]*"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese letters: these scripts put no spaces between words.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+# Numbers, single letters of those scripts, words of all others.
+TOKEN = (
+    r"\p{N}+(?:[.,:/]\p{N}+)*"
+    rf"|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*"
+    rf"|\p{{L}}[\p{{L}}\p{{M}}&&[^{UNSPACED}]]*"
+)
 # In a short question the signs between numbers matter as well.
 TOKEN_OR_SIGN = TOKEN + r"|[\p{Sm}\p{Sc}*/%^-]"
 
@@ -173,7 +184,8 @@ def exact_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
     lengths = sorted(r["n"] for r in wanted.select("n").distinct().collect())
     if not lengths:
-        return docs.select("doc_id").limit(0).crossJoin(wanted.select("item_id"))
+        ids = StructType([docs.schema["doc_id"], wanted.schema["item_id"]])
+        return docs.sparkSession.createDataFrame([], ids)
     may_start = membership_test(wanted.select(F.col("first").alias("hash")).distinct())
     may_match = membership_test(wanted.select("hash").distinct())
 
@@ -200,8 +212,10 @@ def find_contamination(
     ``overlap`` is the share of the item's template windows found at the place
     that matches best, ``consistency`` the share of placeholder values that
     correspond there, and ``reparameterised`` tells whether any value differs
-    from the item's. Items with under five words or hardly any literal words
-    are found by their exact words and numbers only and count as one window.
+    from the item's; that takes an item with ``MIN_LITERALS_TO_CHANGE`` different
+    literal words, others must have the item's own values. Items with under five
+    words or hardly any literal words are found by their exact words and numbers
+    only and count as one window. Scripts without spaces count by letter.
     Null and empty texts contain nothing. Rows that repeat an id count as one
     document or item. Only the named columns are read.
     """
@@ -216,8 +230,11 @@ def find_contamination(
                 F.col("w.tokens").alias("item_tokens"), F.col("w.codes").alias("codes")),
         "benchmark_windows",
     )
+    literal_words = F.array_distinct(F.flatten(F.collect_set(F.filter("codes", lambda c: ~is_slot(c)))))
     sizes = items.groupBy("item_id").agg(
-        F.countDistinct("item_at").alias("item_windows"), (F.max("item_at") + WINDOW_WORDS).alias("item_length")
+        F.countDistinct("item_at").alias("item_windows"),
+        (F.max("item_at") + WINDOW_WORDS).alias("item_length"),
+        F.size(literal_words).alias("item_literals"),
     )
     may_match = membership_test(items.select("hash").distinct())
     found = docs.select(
@@ -225,7 +242,7 @@ def find_contamination(
         F.xxhash64(text_col).alias("text_hash"),
         F.explode(template_windows(F.col(text_col), may_match)).alias("w"),
     ).select("doc_id", "text_hash", F.col("w.hash").alias("hash"), F.col("w.at").alias("doc_at"), F.col("w.tokens").alias("doc_tokens"))
-    matches = stored(found.join(items, "hash").join(sizes.drop("item_windows"), "item_id"), "template_matches")
+    matches = stored(found.join(items, "hash").join(sizes.select("item_id", "item_length"), "item_id"), "template_matches")
     placed = stored(occurrences(matches), "template_places")
 
     where = ["doc_id", "text_hash", "item_id", "place"]
@@ -257,6 +274,7 @@ def find_contamination(
         .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
         .withColumn("reparameterised", F.coalesce("reparameterised", F.lit(False)))
         .where(F.col("consistency") >= MIN_CONSISTENCY)
+        .where(~F.col("reparameterised") | (F.col("item_literals") >= MIN_LITERALS_TO_CHANGE))
     )
     measures = ["matched_windows", "item_windows", "overlap", "consistency", "reparameterised"]
     best = F.struct("overlap", "consistency", ~F.col("reparameterised"))

@@ -5,7 +5,8 @@ reject texts that are too short or mostly repeat themselves. The rest are
 compared with their peers: for each language and source, the minimum
 covariance determinant (MCD) method estimates where ordinary documents lie
 and how their statistics vary together, from the half that is most alike, so
-that junk cannot shift the estimate. Documents far from that centre, by
+that junk cannot shift the estimate. Estimates of small groups are drawn
+towards those of their language. Documents far from that centre, by
 Mahalanobis distance, are rejected.
 
 Everything is built from Spark's own functions. A text never leaves its row
@@ -14,7 +15,7 @@ and only the few numbers describing it are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import let, stored, words
@@ -32,14 +33,15 @@ FEATURES = {
     "repeated_line_share": 0.1,
     "repeated_word_share": 0.1,
 }
-MIN_GROUP = 200
+# Documents are counted in cells of this part of those deviations.
+CELLS_PER_FLOOR = 8
 CORE_SHARE = 0.5
 # Makes the covariance of the central half of a normal sample of four statistics unbiased.
 CORE_CONSISTENCY = 2.11
-# Estimates have settled when no centre or covariance moves by more than this
-# share of its scale. Steps end by themselves; the bound is for ties that alternate.
+# An estimate has settled when a step shrinks the determinant of its covariance by less than this share.
 SETTLED = 0.01
-MAX_CONCENTRATION_STEPS = 30
+# How many documents of the same language the rest of that language counts for in a source's estimate.
+PRIOR_DOCUMENTS = 50
 # Squared distance beyond which a document is an outlier: about one clean text
 # in 100,000 under a normal distribution of four statistics.
 MAX_DISTANCE = 28.5
@@ -132,30 +134,25 @@ def features(stats: DataFrame) -> DataFrame:
     return stats.select("*", *[values[name].alias(f"x{i}") for i, name in enumerate(FEATURES)])
 
 
-def peer_groups(stats: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Name each document's peers.
+def peer_names(depth: int) -> list[Column]:
+    """The groups a document belongs to: all documents, those of its language, those of its language and source."""
+    groups = [F.col(f"group_{i}") for i in range(depth)]
+    return [F.concat(F.lit(f"{i} "), F.to_json(F.struct(*groups[:i])) if i else F.lit("")) for i in range(depth + 1)]
 
-    Peers share language and source. Sources with under ``MIN_GROUP``
-    documents are pooled by language, and languages that are still too small
-    are pooled with each other.
+
+def count_cells(rows: DataFrame, floors: list[float], depth: int) -> DataFrame:
+    """Count the documents of each group in small cells of their statistics, with exact sums and sums of products.
+
+    Cells are so much smaller than the least spread assumed that it makes no
+    difference whether a document or its cell is near a centre. Their number
+    depends on how documents differ, not on how many there are.
     """
-    sizes = stats.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    level = F.when(F.col("n") >= MIN_GROUP, F.lit(len(group_cols)))
-    for depth in range(len(group_cols) - 1, 0, -1):
-        names = ", ".join(group_cols[:depth])
-        pooled = F.expr(f"sum(if(n < {MIN_GROUP}, n, 0)) over (partition by {names})")
-        level = level.when(pooled >= MIN_GROUP, F.lit(depth))
-    level = level.otherwise(F.lit(0))
-    sizes = sizes.withColumn("level", level)
-    peer = F.to_json(
-        F.struct("level", *[F.when(F.col("level") > i, F.col(c)).alias(c) for i, c in enumerate(group_cols)])
-    )
-    named = sizes.select(*[F.col(c).alias(f"peer_{c}") for c in group_cols], peer.alias("peer"))
-    same = [F.col(c).eqNullSafe(F.col(f"peer_{c}")) for c in group_cols]
-    on = same[0]
-    for more in same[1:]:
-        on = on & more
-    return stats.join(named, on).drop(*[f"peer_{c}" for c in group_cols])
+    p = len(floors)
+    sums = [F.sum(f"x{i}").alias(f"s_{i}") for i in range(p)]
+    products = [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"q_{i}_{j}") for i in range(p) for j in range(i + 1)]
+    return rows.groupBy(
+        *[f"group_{i}" for i in range(depth)], *[F.round(F.col(f"x{i}") / floors[i] * CELLS_PER_FLOOR).alias(f"cell_{i}") for i in range(p)]
+    ).agg(F.count(F.lit(1)).alias("n"), *sums, *products)
 
 
 def cholesky(estimates: DataFrame, p: int) -> DataFrame:
@@ -185,50 +182,97 @@ def with_distance(rows: DataFrame, estimates: DataFrame, p: int) -> DataFrame:
     return out.withColumn("d2", d2).select(*rows.columns, "d2")
 
 
-def has_moved(before: DataFrame, after: DataFrame, p: int) -> bool:
-    """Whether the centre or covariance of any peer group differs between two estimates."""
-    old = before.select("peer", *[F.col(c).alias(f"old_{c}") for c in before.columns if c != "peer"])
-    moved = F.lit(False)
-    for i in range(p):
-        moved = moved | (F.abs(F.col(f"m_{i}") - F.col(f"old_m_{i}")) > SETTLED * F.sqrt(f"c_{i}_{i}"))
-        for j in range(i + 1):
-            scale = F.sqrt(F.col(f"c_{i}_{i}") * F.col(f"c_{j}_{j}"))
-            moved = moved | (F.abs(F.col(f"c_{i}_{j}") - F.col(f"old_c_{i}_{j}")) > SETTLED * scale)
-    return not after.join(old, "peer").where(moved).isEmpty()
+def starting_estimates(cells: DataFrame, floors: list[float]) -> DataFrame:
+    """Each group's medians, and its median absolute deviations as spread."""
+    p = range(len(floors))
+    medians = cells.groupBy("peer").agg(*[F.percentile(f"x{i}", F.lit(0.5), F.col("n")).alias(f"m_{i}") for i in p])
+    # For a normal distribution, 1.4826 median absolute deviations are one standard deviation.
+    variance = [(F.percentile(F.abs(F.col(f"x{i}") - F.col(f"m_{i}")), F.lit(0.5), F.col("n")) * 1.4826) ** 2 + floors[i] ** 2 for i in p]
+    return cells.join(medians, "peer").groupBy("peer").agg(
+        *[F.first(f"m_{i}").alias(f"m_{i}") for i in p],
+        *[(variance[i] if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in p for j in range(i + 1)],
+    )
+
+
+def core_estimates(cells: DataFrame, estimates: DataFrame, floors: list[float]) -> DataFrame:
+    """One concentration step: centre and covariance of the ``CORE_SHARE`` of each group nearest to its present centre."""
+    p = range(len(floors))
+    near = with_distance(cells, cholesky(estimates, len(floors)), len(floors))
+    cut = near.groupBy("peer").agg(F.percentile("d2", F.lit(CORE_SHARE), F.col("n")).alias("cut"))
+    mean = [F.sum(f"s_{i}") / F.sum("n") for i in p]
+    return near.join(cut, "peer").where(F.col("d2") <= F.col("cut")).groupBy("peer").agg(
+        *[mean[i].alias(f"m_{i}") for i in p],
+        *[
+            (CORE_CONSISTENCY * (F.sum(f"q_{i}_{j}") / F.sum("n") - mean[i] * mean[j]) + F.lit(floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
+            for i in p
+            for j in range(i + 1)
+        ],
+    )
 
 
-def minimum_covariance(rows: DataFrame, floors: list[float]) -> DataFrame:
-    """Centre and covariance factor of the most alike ``CORE_SHARE`` of each peer group.
+def minimum_covariance(cells: DataFrame, floors: list[float]) -> DataFrame:
+    """Centre ``m_i`` and covariance ``c_i_j`` of the most alike ``CORE_SHARE`` of each group.
 
-    Starts from medians, then repeats concentration steps: keep the rows
-    nearest to the present centre and estimate again from them, which never
-    enlarges the covariance determinant, until the estimates settle. Each step
-    is two partial aggregates over the few numbers of a document.
+    Concentration steps never enlarge the determinant of the covariance. A group
+    keeps its estimate once a step no longer makes it smaller by ``SETTLED``, so
+    the steps come to an end: the determinant can't fall below that of the floors.
     """
     p = len(floors)
-    medians = rows.groupBy("peer").agg(*[F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m_{i}") for i in range(p)])
-    estimates = medians.select(
-        "*", *[F.lit(floors[i] ** 2 if i == j else 0.0).alias(f"c_{i}_{j}") for i in range(p) for j in range(i + 1)]
-    )
-    for step in range(MAX_CONCENTRATION_STEPS):
-        before = estimates
-        near = with_distance(rows, cholesky(estimates, p), p)
-        cut = near.groupBy("peer").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("cut"))
-        core = near.join(cut, "peer").where(F.col("d2") <= F.col("cut"))
-        estimates = stored(
-            core.groupBy("peer").agg(
-                *[F.avg(f"x{i}").alias(f"m_{i}") for i in range(p)],
-                *[
-                    (CORE_CONSISTENCY * F.covar_pop(f"x{i}", f"x{j}") + F.lit(floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
-                    for i in range(p)
-                    for j in range(i + 1)
-                ],
-            ),
-            f"covariance_{step}",
+
+    def with_determinant(estimates: DataFrame) -> DataFrame:
+        factor = cholesky(estimates, p)
+        return factor.select(*estimates.columns, F.expr(" * ".join(f"l_{i}_{i} * l_{i}_{i}" for i in range(p))).alias("determinant"))
+
+    best = stored(with_determinant(core_estimates(cells, starting_estimates(cells, floors), floors)), "covariance")
+    while True:
+        step = with_determinant(core_estimates(cells, best, floors))
+        names = [c for c in step.columns if c != "peer"]
+        smaller = F.col("new_determinant") < (1 - SETTLED) * F.col("determinant")
+        compared = best.select("peer", *names).join(step.select("peer", *[F.col(c).alias(f"new_{c}") for c in names]), "peer")
+        best = stored(
+            compared.select("peer", *[F.when(smaller, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in names], smaller.alias("moved")),
+            "covariance",
         )
-        if step and not has_moved(before, estimates, p):
-            break
-    return cholesky(estimates, p)
+        if best.where("moved").isEmpty():
+            return best.drop("moved", "determinant")
+
+
+def shrunk_estimates(groups: DataFrame, estimates: DataFrame, p: int, depth: int) -> DataFrame:
+    """The estimate of each smallest group, drawn towards those of the wider groups it belongs to.
+
+    The wider group counts like ``PRIOR_DOCUMENTS`` more documents, so it
+    decides for groups of a few documents and hardly matters for large ones.
+    """
+    out = groups.join(estimates.withColumnRenamed("peer", "peer_0"), "peer_0")
+    names = [c for c in estimates.columns if c != "peer"]
+    for level in range(1, depth + 1):
+        own = estimates.select(F.col("peer").alias(f"peer_{level}"), *[F.col(c).alias(f"own_{c}") for c in names])
+        out = out.join(own, f"peer_{level}")
+        share = F.col(f"n_{level}") / (F.col(f"n_{level}") + PRIOR_DOCUMENTS)
+
+        def blend(c: str, share: Column = share) -> Column:
+            return share * F.col(f"own_{c}") + (1 - share) * F.col(c)
+
+        def apart(i: int) -> Column:
+            return F.col(f"own_m_{i}") - F.col(f"m_{i}")
+
+        between = {f"c_{i}_{j}": share * (1 - share) * apart(i) * apart(j) for i in range(p) for j in range(i + 1)}
+        out = out.select(*groups.columns, *[(blend(c) + between.get(c, F.lit(0.0))).alias(c) for c in names])
+    return out.select(F.col(f"peer_{depth}").alias("peer"), *names)
+
+
+def peer_estimates(sound: DataFrame, floors: list[float], depth: int) -> DataFrame:
+    """Where the ordinary documents of each language and source lie: centres and covariance factors, one row per ``peer``."""
+    p, names = len(floors), peer_names(depth)
+    cells = stored(count_cells(sound, floors, depth), "statistic_cells")
+    peers = cells.select(
+        F.explode(F.array(*names)).alias("peer"), *[(F.col(f"s_{i}") / F.col("n")).alias(f"x{i}") for i in range(p)],
+        "n", *[c for c in cells.columns if c[:2] in ("s_", "q_")],
+    )
+    groups = cells.groupBy(*[name.alias(f"peer_{i}") for i, name in enumerate(names)]).agg(F.sum("n").alias(f"n_{depth}"))
+    for level in range(1, depth):
+        groups = groups.withColumn(f"n_{level}", F.sum(f"n_{depth}").over(Window.partitionBy(f"peer_{level}")))
+    return stored(cholesky(shrunk_estimates(groups, minimum_covariance(stored(peers, "peer_cells"), floors), p, depth), p), "peer_estimates")
 
 
 def judge_quality(
@@ -244,15 +288,16 @@ def judge_quality(
     An empty table gives an empty result. Only the named columns are read, so
     extra columns of any name do no harm.
     """
-    names = [f"group_{i}" for i in range(len(group_cols))]
+    depth = len(group_cols)
     stats = stored(with_statistics(docs, id_col, text_col, group_cols), "text_statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
     rows = features(stats.withColumn("base_failed", failed))
-    sound = stored(peer_groups(rows.where(~F.col("base_failed")), names), "peers")
+    sound = rows.where(~F.col("base_failed"))
     floors = list(FEATURES.values())
-    judged = with_distance(sound, minimum_covariance(sound, floors), len(floors))
+    estimates = peer_estimates(sound, floors, depth)
+    judged = with_distance(sound.withColumn("peer", peer_names(depth)[-1]), estimates, len(floors))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return judged.select(*counts, F.col("d2").alias("distance"), (F.col("d2") <= MAX_DISTANCE).alias("kept")).unionByName(
         rows.where("base_failed").select(
