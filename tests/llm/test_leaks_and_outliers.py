@@ -1,12 +1,14 @@
-"""Benchmark leaks that are easy to mistake, and outlier distances worked out by hand, on rows made up for these tests."""
+"""Benchmark leaks that are easy to mistake, outlier distances and shards of copies, on rows made up for these tests."""
 
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillhouse.llm import quality_rules
 from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.sharding import assign_shards
 
 
 def leaks(spark, texts, items):
@@ -81,3 +83,18 @@ def test_distances_equal_estimates_over_all_rows(spark):
                 away = np.array(x[i]) - centre
                 # Cells and ties move the core by a few documents.
                 assert found[i] == pytest.approx(away @ np.linalg.inv(spread) @ away, rel=0.15, abs=0.15)
+
+
+def test_copies_with_different_metadata_share_a_shard(spark):
+    rng = random.Random(3)
+    texts = [f"text {i} " * rng.randint(1, 30) for i in range(600)] + [f"copied {i % 9} " * 12 for i in range(120)]
+    rows = [(i, text, rng.choice([0, 1, 2, None])) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang int")
+    size = F.octet_length("text") + 1
+    found = assign_shards(docs, {"length": F.log2(size), "language": F.col("lang")}, size, 5).collect()
+    shards, weights = {}, [0] * 5
+    for r in found:
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+        weights[r["shard"]] += r["size"]
+    assert len(found) == len(texts) and all(len(s) == 1 for s in shards.values())
+    assert max(weights) < 1.1 * min(weights)

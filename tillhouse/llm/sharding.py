@@ -26,6 +26,23 @@ DIGITS = (LEVEL_BITS, TEXT_BITS // 2, TEXT_BITS // 2, ID_BITS // 2, ID_BITS // 2
 MAX_WHOLE_GROUP = 0.05
 
 
+def _share_metadata(rows: DataFrame, n_dims: int) -> DataFrame:
+    """Give all copies of a text the dimensions ``d0``, ... of the one with the smallest id, and drop ``text_key``.
+
+    Only texts whose copies differ are joined, which are few.
+    """
+    dims = F.struct(*[f"d{i}" for i in range(n_dims)])
+    differing = (
+        rows.groupBy("text_key")
+        .agg(F.min(dims).alias("least"), F.max(dims).alias("most"), F.min(F.struct("doc_id", dims.alias("dims"))).alias("first"))
+        .where(~F.col("least").eqNullSafe(F.col("most")))
+        .select("text_key", "first.dims")
+    )
+    shared = rows.join(stored(differing, "shared_metadata"), "text_key", "left")
+    others = [c for c in rows.columns if c not in {"text_key", *(f"d{i}" for i in range(n_dims))}]
+    return shared.select(*others, *[F.when(F.col("dims").isNull(), F.col(f"d{i}")).otherwise(F.col(f"dims.d{i}")).alias(f"d{i}") for i in range(n_dims)])
+
+
 def _levels(rows: DataFrame, n_dims: int) -> DataFrame:
     """Replace dimensions ``d0``, ... by whole numbers that span ``LEVEL_BITS`` bits; nulls become 0."""
     ends = rows.agg(*[f(f"d{i}") for i in range(n_dims) for f in (F.min, F.max)]).first()
@@ -96,7 +113,9 @@ def assign_shards(
 
     ``dimensions`` are numeric columns over the documents' metadata, ``size``
     the bytes a document weighs. Shards are numbered from 0 in the order of the
-    tree's leaves and slots from 0 without gaps. Null metadata counts as the
+    tree's leaves and slots from 0 without gaps. Copies of a text count with the
+    metadata of the one with the smallest id and share a shard, unless they weigh
+    over ``MAX_WHOLE_GROUP`` of it. Null metadata counts as the
     lowest value, null texts as empty, repeated rows as often as they occur. An
     empty table gives an empty result.
     """
@@ -105,6 +124,7 @@ def assign_shards(
         F.col(id_col).alias("doc_id"),
         size.cast("bigint").alias("size"),
         F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_key"),
         F.xxhash64(text).bitwiseAND(F.lit((1 << TEXT_BITS) - 1)).alias("text_hash"),
         *[c.cast("double").alias(f"d{i}") for i, c in enumerate(dimensions.values())],
         F.lit(0).alias("node"),
@@ -113,7 +133,7 @@ def assign_shards(
     n = len(dimensions)
     rows = stored(described, "document_sizes")
     total = rows.agg(F.sum("size")).first()[0] or 0
-    rows = _levels(rows, n)
+    rows = _levels(_share_metadata(rows, n), n)
     group_limit = MAX_WHOLE_GROUP * total / n_shards
     id_hash = F.xxhash64("doc_id", F.lit("id")).bitwiseAND(F.lit((1 << ID_BITS) - 1))
     most = n_shards
