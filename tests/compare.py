@@ -11,7 +11,7 @@ from tillhouse.schema import SOURCE_TABLES
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in (*SOURCE_TABLES, "customers_later", "loyalty_changes"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 
-from tillhouse.operators.insights import REFERENCE_SQL as INSIGHTS_SQL
+from tillhouse.operators import cube, insights, loyalty, timelines
+from tillhouse.plans import table_changes
 
 _STRIP = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 
@@ -323,7 +324,11 @@ QUERIES: dict[str, str] = {
     "stream_sales_metrics": MONTHLY_SALES_SQL,
     "stream_product_returns": PRODUCT_RETURNS_SQL,
     "sql_table_functions": SALES_METRICS_SQL,
-    **INSIGHTS_SQL,
+    **insights.REFERENCE_SQL,
+    **loyalty.REFERENCE_SQL,
+    **cube.REFERENCE_SQL,
+    **timelines.REFERENCE_SQL,
+    **table_changes.REFERENCE_SQL,
 }
 
 

@@ -13,14 +13,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions.calendar import as_date, text_range_prefilter
-from tillhouse.operators import analytics, approx, checks, forecast, identity, insights, risk, star, warehouse
+from tillhouse.operators import analytics, approx, checks, cube, forecast, identity, insights, loyalty, risk, star, timelines, warehouse
 from tillhouse.operators import clean as clean_ops
 from tillhouse.operators.clean import clean_table, clean_tables
 from tillhouse.schema import SOURCE_TABLES, TABLES
-from tillhouse.plans import build, etl, report
+from tillhouse.plans import build, customer_sketches, etl, receipt_index, report
+from tillhouse.plans import table_changes as changes
 from tillhouse.sources import csv, layers
 from tillhouse.sources.tables import read_declared_table, read_source_tables, read_table
 from tillhouse.streaming import jobs as stream_jobs
@@ -581,6 +583,64 @@ def product_profitability(spark: SparkSession, source_dir: str, start=DEFAULT_ST
     )
 
 
+def sales_by_tier_at_purchase(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Monthly sales by the loyalty tier that customers held on the day of sale."""
+    receipts = cleaned_in_range(spark, source_dir, "sales_transactions", "transaction_date", start, end)
+    entries = clean_ops.normalize_ids(read_table(spark, source_dir, "loyalty_changes"))
+    return loyalty.sales_by_tier_at_purchase(receipts, clean_ops.coerce_dates(entries, ["changed_on"]), start, end)
+
+
+def sales_cube(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Sales by category, store and month with all subtotals."""
+    receipts = cleaned_in_range(spark, source_dir, "sales_transactions", "transaction_date", start, end)
+    return cube.sales_cube(cleaned(spark, source_dir, "sales_items"), receipts, cleaned(spark, source_dir, "products"), start, end)
+
+
+def vouchers_in_force(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The number of valid vouchers on each day and the days with most."""
+    return timelines.vouchers_in_force(spark, cleaned(spark, source_dir, "vouchers"), start, end)
+
+
+def sales_gaps(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The longest time without a sale for each product and store."""
+    receipts = cleaned_in_range(spark, source_dir, "sales_transactions", "transaction_date", start, end)
+    return timelines.sales_gaps(cleaned(spark, source_dir, "sales_items"), receipts, start, end)
+
+
+def demand_breaks(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The months in which a product's sales level changes lastingly."""
+    receipts = cleaned_in_range(spark, source_dir, "sales_transactions", "transaction_date", start, end)
+    return timelines.demand_breaks(cleaned(spark, source_dir, "sales_items"), receipts, start, end)
+
+
+def shared_customers(
+    spark: SparkSession, source_dir: str, start=dt.date(2024, 11, 15), end=dt.date(2024, 12, 24), lake_dir: str | None = None
+) -> DataFrame:
+    """How many customers any two stores share before Christmas, from sketches stored once for all days."""
+    path = f"{job_lake(spark, source_dir, 'shared_customers', lake_dir)}/{layers.new_name()}"
+    customer_sketches.add_sketches(cleaned(spark, source_dir, "sales_transactions"), path)
+    return customer_sketches.shared_customers(spark, path, start, end)
+
+
+def find_receipts(
+    spark: SparkSession, source_dir: str, start=dt.date(2024, 12, 1), end=dt.date(2024, 12, 31), lake_dir: str | None = None
+) -> DataFrame:
+    """The stored receipts of everything that was returned in a date range."""
+    path = f"{job_lake(spark, source_dir, 'find_receipts', lake_dir)}/{layers.new_name()}"
+    receipt_index.add_receipts(fact_sales(spark, source_dir), path)
+    returned = cleaned_in_range(spark, source_dir, "sales_returns", "return_date", start, end)
+    return receipt_index.find_receipts(returned.where(F.col("return_date").between(F.lit(as_date(start)), F.lit(as_date(end)))), path)
+
+
+def table_changes(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The customers' rows that differ between the extract and the next one."""
+    path = f"{job_lake(spark, source_dir, 'table_changes', lake_dir)}/customers"
+    before, after = (
+        changes.store_version(read_table(spark, source_dir, name), path, "customer_id") for name in ("customers", "customers_later")
+    )
+    return changes.table_changes(spark, before, after)
+
+
 # ---------------------------------------------------------------- reports
 
 
