@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.operators.clean import clean_table
+from tillhouse.plans.etl import merge_by_key
 from tillhouse.plans import customer_history, increment
 from tillhouse.schema import TABLES
 from tillhouse.sources import layers
@@ -95,3 +96,12 @@ def test_failed_write_leaves_the_table_as_it_was(spark, scratch_dir):
     assert layers.read_stored(spark, path).count() == 3
     layers.write_table(layers.read_stored(spark, path).where("id > 0"), path)
     assert layers.read_stored(spark, path).count() == 2 and reader.count() == 3
+
+
+def test_rows_without_a_key_are_stored_once(spark):
+    stored = spark.createDataFrame([("1", "a"), (None, "x")], "id string, v string")
+    batch = spark.createDataFrame([("1", "b", 1), (None, "x", 1), (None, "y", 1)], "id string, v string, n int")
+    once = merge_by_key(stored, batch, "id", "n")
+    want = [("1", "b"), (None, "x"), (None, "y")]
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(want, key=str)
+    assert sorted(map(tuple, merge_by_key(once, batch, "id", "n").collect()), key=str) == sorted(want, key=str)

@@ -379,8 +379,7 @@ def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Four-line scorecard: duplicate keys, orphans, line totals, receipt totals."""
     parts = _union(
         [
-            primary_key_checks(tables).where(F.col("check") == "pk_duplicate"),
-            check_fk_orphans(tables),
+            key_and_reference_checks(tables).where(F.col("check") != "pk_null"),
             check_line_totals(tables["sales_items"]),
             check_transaction_totals(tables["sales_transactions"], tables["sales_items"]),
         ]

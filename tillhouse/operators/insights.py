@@ -54,7 +54,7 @@ FROM r JOIN f USING (customer_id) JOIN s ON s.c = f.c GROUP BY 1, 2"""
 
 def bought_together(sales_items: DataFrame) -> DataFrame:
     """For each product the five others whose receipts overlap most with its own."""
-    held = sales_items.where(F.col("product_id").isNotNull()).select("transaction_id", "product_id").distinct()
+    held = sales_items.where(F.col("product_id").isNotNull() & F.col("transaction_id").isNotNull()).select("transaction_id", "product_id").distinct()
     receipts = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     other = held.select("transaction_id", F.col("product_id").alias("companion_id"))
     pairs = (
@@ -83,7 +83,7 @@ def bought_together(sales_items: DataFrame) -> DataFrame:
 
 
 BOUGHT_TOGETHER_SQL = """
-WITH h AS (SELECT DISTINCT transaction_id AS t, product_id AS p FROM c_sales_items WHERE product_id IS NOT NULL),
+WITH h AS (SELECT DISTINCT transaction_id AS t, product_id AS p FROM c_sales_items WHERE product_id IS NOT NULL AND transaction_id IS NOT NULL),
 n AS (SELECT p, count(*) AS n FROM h GROUP BY 1),
 b AS (SELECT a.p AS p, b.p AS q, count(*) AS both_n FROM h a JOIN h b ON a.t = b.t AND a.p <> b.p GROUP BY 1, 2),
 o AS (SELECT b.p, b.q, both_n, both_n / (x.n + y.n - both_n) AS overlap FROM b JOIN n x ON x.p = b.p JOIN n y ON y.p = b.q)

@@ -34,8 +34,8 @@ SELECT month, net, gross, discount, tax, receipts,
        one_back, percent_change(net, one_back), twelve_back, percent_change(net, twelve_back)
 FROM (
   SELECT *,
-         max(net) OVER (ORDER BY month ROWS BETWEEN 1 PRECEDING AND 1 PRECEDING) AS one_back,
-         max(net) OVER (ORDER BY month ROWS BETWEEN 12 PRECEDING AND 12 PRECEDING) AS twelve_back
+         lag(net, 1) OVER (ORDER BY month) AS one_back,
+         lag(net, 12) OVER (ORDER BY month) AS twelve_back
   FROM (
     SELECT date(date_trunc('MONTH', day)) AS month, sum(net) AS net, sum(gross) AS gross,
            sum(discount) AS discount, sum(tax) AS tax, sum(receipts) AS receipts
