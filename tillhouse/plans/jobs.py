@@ -26,6 +26,7 @@ from tillhouse.plans import table_changes as changes
 from tillhouse.sources import csv, layers
 from tillhouse.sources.tables import read_declared_table, read_source_tables, read_table
 from tillhouse.streaming import jobs as stream_jobs
+from tillhouse.streaming import late_receipts
 
 DEFAULT_START = dt.date(2023, 1, 1)
 DEFAULT_END = dt.date(2024, 12, 31)
@@ -515,6 +516,15 @@ def stream_validate_lines(spark: SparkSession, source_dir: str, lake_dir: str |
     return stream_jobs.read_validated(spark, out, "quarantine")
 
 
+def stream_late_receipts(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Every sales line with the store and date of its receipt, both read as streams."""
+    out, ckpt = stream_jobs.job_paths(job_lake(spark, source_dir, "stream_late_receipts", lake_dir), "late_receipts")
+    lines, receipts = (stream_jobs.read_table_stream(spark, source_dir, name) for name in ("sales_items", "sales_transactions"))
+    late_receipts.stream_matched_lines(lines, receipts, out, ckpt)
+    arrived = (cleaned(spark, source_dir, name) for name in ("sales_items", "sales_transactions"))
+    return late_receipts.with_waiting_lines(spark.read.parquet(out), *arrived)
+
+
 # ---------------------------------------------------------------- dashboards and models
 
 
