@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions.calendar import as_date, text_range_prefilter
-from tillhouse.operators import analytics, approx, checks, cube, forecast, identity, insights, loyalty, risk, star, timelines, warehouse
+from tillhouse.operators import analytics, approx, checks, cube, forecast, identity, insights, loyalty, risk, segments, star, timelines, warehouse
 from tillhouse.operators import clean as clean_ops
 from tillhouse.operators.clean import clean_table, clean_tables
 from tillhouse.schema import SOURCE_TABLES, TABLES
-from tillhouse.plans import build, customer_sketches, etl, receipt_index, report
+from tillhouse.plans import build, customer_sketches, etl, forgetting, quarantined_load, receipt_index, report
 from tillhouse.plans import table_changes as changes
 from tillhouse.sources import csv, layers
 from tillhouse.sources.tables import read_declared_table, read_source_tables, read_table
@@ -366,6 +366,23 @@ def resume_refresh(
     return etl.resume_refresh(spark, raw_tables(spark, source_dir), lake, raise_on_failure=raise_on_failure)
 
 
+def run_etl_with_quarantine(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Load the sound rows of a faulty extract, set the others aside; rows per table and outcome."""
+    lake = job_lake(spark, source_dir, "run_etl_with_quarantine", lake_dir)
+    return quarantined_load.run_etl_with_quarantine(spark, all_cleaned(spark, source_dir), lake)
+
+
+def forget_customers(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Erase the customers that the next extract lacks from a raw layer and warehouse built from this one."""
+    lake = f"{job_lake(spark, source_dir, 'forget_customers', lake_dir)}/{layers.new_name()}"
+    layers.write_raw(spark, all_cleaned(spark, source_dir), lake)
+    etl.rebuild_warehouse(spark, lake)
+    before, after = (
+        clean_ops.normalize_ids(read_table(spark, source_dir, name).select("customer_id")) for name in ("customers", "customers_later")
+    )
+    return forgetting.forget_customers(spark, lake, before.join(after, "customer_id", "left_anti"))
+
+
 def conform_raw_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Storage type of every source column, decided by its name."""
     return layers.conform_raw_schema(spark, raw_tables(spark, source_dir))
@@ -593,6 +610,17 @@ def product_profitability(spark: SparkSession, source_dir: str, start=DEFAULT_ST
     )
 
 
+def customer_segments(
+    spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END, lake_dir: str | None = None
+) -> DataFrame:
+    """Customers in five groups that buy alike; the groups' centres are stored for assigning customers later."""
+    lake = job_lake(spark, source_dir, "customer_segments", lake_dir)
+    receipts = cleaned_in_range(spark, source_dir, "sales_transactions", "transaction_date", start, end)
+    totals = spark.read.parquet(layers.store_table(segments.customer_totals(receipts, start, end), f"{lake}/customer_totals"))
+    centres = layers.store_table(segments.find_centres(totals, end), f"{lake}/segment_centres")
+    return segments.assign_segments(totals, spark.read.parquet(centres), end)
+
+
 def sales_by_tier_at_purchase(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Monthly sales by the loyalty tier that customers held on the day of sale."""
     receipts = cleaned_in_range(spark, source_dir, "sales_transactions", "transaction_date", start, end)

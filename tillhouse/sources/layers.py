@@ -5,8 +5,8 @@ tables, ``dw`` for the warehouse) and one folder per table inside it. Every
 write makes a new version of the whole table in a folder of its own. Spark
 marks a finished write with a ``_SUCCESS`` file, and readers take the newest
 version that has one: a write cut short by a failure leaves the table as it
-was, and running queries keep the files they read. Old versions are never
-removed here; delete them once nothing reads them.
+was, and running queries keep the files they read. Old versions stay until
+someone deletes them; only erasing customers removes those it has replaced.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import as_date, month_start
-from tillhouse.session import child_names, path_exists, shared_dir
+from tillhouse.session import child_names, path_exists, remove_folder, shared_dir
 
 RAW = "raw"
 WAREHOUSE = "dw"
@@ -29,6 +29,9 @@ STREAMS = "streams"
 # Start of the name of each version's folder; a running number follows.
 VERSION = "version-"
 
+# Version folders written by this process. No others may be removed.
+_written: set[str] = set()
+
 # Money columns a raw table stores as decimals, whatever table they come from.
 MONEY_COLUMNS = (
     "unit_price", "cost_price", "total_amount", "discount_amount", "tax_amount",
@@ -73,6 +76,7 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    _written.add(folder)
     writer.parquet(folder)
     return folder
 
@@ -95,6 +99,20 @@ def newest_version(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def remove_replaced_versions(spark: SparkSession, path: str) -> list[str]:
+    """Delete a table's versions before the newest finished one, if this process wrote them; returns the others."""
+    newest, left = newest_version(spark, path), []
+    for name in version_names(spark, path):
+        folder = f"{path.rstrip('/')}/{name}"
+        if folder == newest:
+            continue
+        if folder in _written:
+            remove_folder(spark, folder)
+        else:
+            left.append(folder)
+    return left
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     return newest_version(spark, path) is not None
 
