@@ -309,6 +309,24 @@ def test_conversations_read_back_exactly(spark):
     assert chat.format_conversations(frame.limit(0)).count() == 0
 
 
+def test_chat_tokens_and_their_places_equal_the_tokenizer_library():
+    import os
+
+    from tokenizers import AddedToken, Tokenizer, processors
+
+    folder, marks = os.environ["TOKENIZER_DIR"], (chat.TURN, chat.TEXT, chat.END)
+    expected = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    expected.add_special_tokens([AddedToken(t, normalized=False) for t in marks])
+    expected.post_processor = processors.ByteLevel(trim_offsets=False)
+    encode, rng = chat.load_encoder(os.path.join(folder, packing.VOCABULARY)), random.Random(4)
+    # Random texts made up of letters of one to four bytes, white space and the template's own marks.
+    signs = [*"ab 1\n\t\\é", "ä", "😀", "日本", "'s", "  ", *marks, "<|endoftext|>"]
+    for text in ["", *("".join(rng.choices(signs, k=30)) for _ in range(500))]:
+        ids, places = encode(text)
+        whole = expected.encode(text, add_special_tokens=False)
+        assert ids.tolist() == whole.ids and list(map(tuple, places.tolist())) == whole.offsets
+
+
 def test_languages_are_told_apart(spark, docs, nothing):
     rng = random.Random(6)
     sample = lambda words: " ".join(rng.choices(words.split(), k=12))

@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.packing import SPECIAL_TOKENS, SPLIT_PATTERN, VOCABULARY, load_ranks
+
 TURN, TEXT, END = "<turn>", "<text>", "</turn>"
 # What a text may not contain as such, and how it is written instead.
 ESCAPES = {"\\": "\\\\", TURN: "\\b", TEXT: "\\t", END: "\\e", "<|endoftext|>": "\\x"}
@@ -30,7 +32,6 @@ _PLAIN = re.compile("|".join(map(re.escape, ESCAPES)))
 _ESCAPED = re.compile("|".join(map(re.escape, ESCAPES.values())))
 _ORIGINAL = {v: k for k, v in ESCAPES.items()}
 LEARNED_ROLE = "assistant"
-VOCABULARY = "byte_bpe_50k.json"
 
 
 def escape(text: str) -> str:
@@ -61,14 +62,35 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
-def load_tokenizer(path: str):
-    """The tokenizer of a file, with the control strings as tokens and exact offsets."""
-    from tokenizers import AddedToken, Tokenizer, processors
+def load_encoder(vocabulary: str) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
+    """An encoder of rendered text: its token ids, and the (start, end) of each token in characters.
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.add_special_tokens([AddedToken(t, normalized=False) for t in (TURN, TEXT, END)])
-    tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
-    return tokenizer
+    The control strings are tokens of their own. A token's place follows from
+    the lengths of those before it. One that is a part of a character has
+    the place of the whole character.
+    """
+    import tiktoken
+
+    ranks = load_ranks(vocabulary)
+    first = 1 + max(*ranks.values(), *SPECIAL_TOKENS.values())
+    special = SPECIAL_TOKENS | {mark: first + i for i, mark in enumerate((TURN, TEXT, END))}
+    encoding = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    lengths = np.zeros(first + 3, dtype=np.int64)
+    for token, i in [*ranks.items(), *((mark.encode(), i) for mark, i in special.items())]:
+        lengths[i] = len(token)
+
+    def encode(text: str) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(encoding.encode(text, allowed_special="all"), dtype=np.int32)
+        ends = np.cumsum(lengths[ids])
+        starts = ends - lengths[ids]
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        if len(data) > len(text):
+            # All bytes of a character but its first have the bits 10 in front.
+            character = np.cumsum(data & 0xC0 != 0x80) - 1
+            starts, ends = character[starts], character[ends - 1] + 1
+        return ids, np.stack([starts, ends], axis=1)
+
+    return encode
 
 
 def loss_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
@@ -79,20 +101,15 @@ def loss_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return (at >= 0) & (offsets[:, 1] <= spans[at, 1]) & (offsets[:, 0] < spans[at, 1])
 
 
-def masked_texts(formatted: str, starts: list[int], ends: list[int], mask: list[bool]) -> str:
+def masked_texts(formatted: str, starts: np.ndarray, ends: np.ndarray, mask: np.ndarray) -> str:
     """The unescaped text under the mask. A character may be made of several tokens and counts once."""
-    parts, begin, end = [], None, 0
-    for a, b, learned in zip(starts, ends, mask):
-        if not learned:
-            continue
-        if begin is None or a > end:
-            if begin is not None:
-                parts.append(formatted[begin:end])
-            begin, end = a, b
-        end = max(end, b)
-    if begin is not None:
-        parts.append(formatted[begin:end])
-    return "".join(map(unescape, parts))
+    learned = np.asarray(mask, dtype=bool)
+    starts, ends = np.asarray(starts)[learned], np.asarray(ends)[learned]
+    if not len(starts):
+        return ""
+    gaps = np.flatnonzero(starts[1:] > ends[:-1])
+    spans = zip(starts[[0, *(gaps + 1)]].tolist(), ends[[*gaps, -1]].tolist())
+    return "".join(unescape(formatted[a:b]) for a, b in spans)
 
 
 def format_conversations(
@@ -122,25 +139,26 @@ def format_conversations(
     whole = turns.groupBy(F.col(id_col).alias("conv_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(path)
-        schema = pa.schema([
-            ("formatted", pa.string()), ("ids", pa.list_(pa.int32())), ("starts", pa.list_(pa.int32())),
-            ("ends", pa.list_(pa.int32())), ("mask", pa.list_(pa.bool_())),
-        ])
+        encode_text = load_encoder(path)
+
+        def lists(parts: list[np.ndarray]) -> pa.ListArray:
+            ends = np.cumsum([0, *map(len, parts)])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
+
         for batch in batches:
             for start in range(0, batch.num_rows, 64):
                 part = batch.slice(start, 64)
-                rows = []
+                texts, columns = [], []
                 for conversation in part.column(1).to_pylist():
-                    said = [(t["role"], t["text"]) for t in conversation]
-                    formatted, spans = render(said)
-                    encoded = tokenizer.encode(formatted, add_special_tokens=False)
-                    offsets = np.array(encoded.offsets, dtype=np.int64).reshape(-1, 2)
-                    learned = spans[[role == learned_role for role, _ in said]]
-                    mask = loss_mask(offsets, learned)
-                    rows.append({"formatted": formatted, "ids": encoded.ids, "starts": offsets[:, 0], "ends": offsets[:, 1], "mask": mask})
-                made = pa.RecordBatch.from_pylist(rows, schema=schema)
-                yield pa.RecordBatch.from_arrays([part.column(0), *made.columns], ["conv_id", *made.schema.names])
+                    formatted, spans = render([(t["role"], t["text"]) for t in conversation])
+                    ids, places = encode_text(formatted)
+                    learned = spans[[t["role"] == learned_role for t in conversation]]
+                    texts.append(formatted)
+                    columns.append((ids, *places.T.astype(np.int32), loss_mask(places, learned)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(texts, pa.string()), *map(lists, zip(*columns))],
+                    ["conv_id", "formatted", "ids", "starts", "ends", "mask"],
+                )
 
     id_type = whole.schema["conv_id"].dataType.simpleString()
     return whole.mapInArrow(

@@ -33,15 +33,21 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BATCH_BYTES = 16_000_000
 
 
-def load_encoder(vocabulary: str) -> Callable[[str], list[int]]:
-    """An encoder of text, special tokens included, from a file of base64 tokens and their ranks."""
+def load_ranks(vocabulary: str) -> dict[bytes, int]:
+    """The tokens and their ids of a file that has a base64 token and its rank on each line."""
     import base64
 
+    with open(vocabulary, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+def load_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """An encoder of text, special tokens included, from a file of tokens and their ranks."""
     import tiktoken
 
-    with open(vocabulary, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=load_ranks(vocabulary), special_tokens=SPECIAL_TOKENS
+    )
     return lambda text: encoding.encode(text, allowed_special="all")
 
 
