@@ -116,3 +116,14 @@ def test_sql_table_functions_equal_dataframe_results(spark, data_dir):
     assert ra == jobs.returns_analysis(spark, source).collect()
     with pytest.raises(Exception, match="end date is before start date"):
         report.call_table_function(spark, "sales_metrics", "2024-12-31", "2023-01-01").collect()
+
+
+def test_categories_are_numbered_from_their_distinct_values(spark, monkeypatch):
+    seen = []
+    fit = risk.StringIndexer.fit
+    monkeypatch.setattr(risk.StringIndexer, "fit", lambda self, df: seen.append((df.count(), df.distinct().count())) or fit(self, df))
+    rows = [(f"p{i % 3}", "c", f"s{i % 2}", "gold", float(i % 5), 1.0, 1.0, float(i % 4 == 0), i % 5 == 0) for i in range(40)]
+    columns = [*risk.CATEGORICAL, *risk.NUMERIC, "label", "held_out"]
+    model = risk.fit_return_risk(spark.createDataFrame(rows, columns))
+    assert seen == [(3, 3), (1, 1), (2, 2), (1, 1)]
+    assert [list(stage.labels) for stage in model.stages[:4]] == [["p0", "p1", "p2"], ["c"], ["s0", "s1"], ["gold"]]

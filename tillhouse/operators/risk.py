@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,19 +34,25 @@ def line_features(
     sales_returns: DataFrame,
 ) -> DataFrame:
     """One row per line with its features, its label and its held-out flag."""
-    headers = sales_transactions.select(
-        "transaction_id", F.col("store_id"), F.col("customer_id").alias("_cust")
-    ).dropDuplicates(["transaction_id"])
     catalogue = (
         products.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.min("category_id").alias("category_id"), F.min("unit_price").alias("list_price"))
+        .checkpoint()  # A stored table lets Spark divide the lines of a product that sells most.
     )
     tiers = (
         customers.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.min(F.lower(strip_edges("loyalty_tier"))).alias("loyalty_tier"))
-        .withColumnRenamed("customer_id", "_cust")
+        .withColumnRenamed("customer_id", "_known")
+    )
+    # Receipts without a customer look for one by their own id, so they don't all meet in one task.
+    headers = (
+        sales_transactions.select("transaction_id", "store_id", "customer_id")
+        .dropDuplicates(["transaction_id"])
+        .withColumn("_cust", F.coalesce("customer_id", F.concat(F.lit("\u0000"), "transaction_id")))
+        .join(tiers, F.col("_cust") == F.col("_known"), "left")
+        .select("transaction_id", "store_id", "loyalty_tier")
     )
     returned = (
         sales_returns.where(F.col("item_id").isNotNull())
@@ -57,7 +63,6 @@ def line_features(
     lines = (
         sales_items.join(headers, "transaction_id", "left")
         .join(catalogue, "product_id", "left")
-        .join(tiers, "_cust", "left")
         .join(returned, "item_id", "left")
     )
     price = F.col("unit_price").cast("double")
@@ -73,11 +78,21 @@ def line_features(
     )
 
 
-def risk_pipeline() -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
+def value_indexers(features: DataFrame) -> list[StringIndexerModel]:
+    """Number the values of each categorical column.
+
+    The numbers follow the alphabet, so the distinct values are enough. Counting
+    values of all lines would bring every task's whole list to a single task.
+    """
+    return [
+        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc").fit(
+            features.select(c).distinct()
+        )
         for c in CATEGORICAL
     ]
+
+
+def risk_pipeline(indexers: list[StringIndexerModel]) -> Pipeline:
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
     )
@@ -87,7 +102,8 @@ def risk_pipeline() -> Pipeline:
 
 
 def fit_return_risk(features: DataFrame) -> PipelineModel:
-    return risk_pipeline().fit(features.where(~F.col("held_out")))
+    training = features.where(~F.col("held_out"))
+    return risk_pipeline(value_indexers(training)).fit(training)
 
 
 def score_lines(model: PipelineModel, features: DataFrame) -> DataFrame:
