@@ -2,6 +2,8 @@
 
 from tests.compare import assert_same_rows
 from tillhouse.plans import jobs
+from tillhouse.session import child_names
+from tillhouse.sources import layers
 from tillhouse.streaming import jobs as stream_jobs
 from tillhouse.streaming.late_receipts import LINE_COLUMNS, RECEIPT_COLUMNS, stream_matched_lines, with_waiting_lines
 
@@ -30,3 +32,16 @@ def test_receipts_may_come_before_and_long_after_their_lines(spark, data_dir, sc
 def test_job_repeats_nothing_when_run_again(spark, data_dir, scratch_dir):
     first = jobs.stream_late_receipts(spark, f"{data_dir}/odd", scratch_dir).count()
     assert jobs.stream_late_receipts(spark, f"{data_dir}/odd", scratch_dir).count() == first > 0
+
+
+def test_rows_that_arrived_are_kept_in_files_and_not_in_memory(spark, data_dir, scratch_dir):
+    jobs.stream_late_receipts(spark, f"{data_dir}/odd", scratch_dir).count()
+    _, checkpoint = stream_jobs.job_paths(scratch_dir, "late_receipts")
+    assert "state" not in child_names(spark, checkpoint)
+    assert child_names(spark, f"{checkpoint}/arrived") == ["batch=0"]
+
+
+def test_batch_that_is_repeated_after_a_stop_is_written_once(spark, scratch_dir):
+    for rows in (3, 5):
+        layers.store_once(spark.range(rows), f"{scratch_dir}/out/batch=0")
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 3

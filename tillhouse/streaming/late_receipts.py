@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.clean import clean_table
+from tillhouse.sources import layers
 
 LINE_COLUMNS = ("item_id", "transaction_id", "product_id", "line_total")
 RECEIPT_COLUMNS = ("store_id", "transaction_date")
@@ -15,13 +16,28 @@ def stream_matched_lines(lines: DataFrame, receipts: DataFrame, out_path: str, c
     """Write each line with its receipt to ``out_path`` as soon as both have arrived, then stop.
 
     Repeated rows each count. A run after a stop goes on where the last one
-    ended. As a receipt may come at any time, all rows stay in the stream's
-    state, which is spread over the shuffle partitions.
+    ended. As a receipt may come at any time, all rows that arrived are kept, as
+    Parquet files beside the stream's progress. New lines are joined to all
+    receipts and new receipts to the earlier lines, so memory doesn't hold the past.
     """
-    line = clean_table(lines, "sales_items").select(*LINE_COLUMNS)
-    receipt = clean_table(receipts, "sales_transactions").select(F.col("transaction_id").alias("receipt_id"), *RECEIPT_COLUMNS)
-    matched = line.join(receipt, F.col("transaction_id") == F.col("receipt_id")).drop("receipt_id")
-    query = matched.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_path)
+    spark = lines.sparkSession
+    line = clean_table(lines, "sales_items").select(*LINE_COLUMNS, F.lit("line").alias("kind"))
+    receipt = clean_table(receipts, "sales_transactions").select("transaction_id", *RECEIPT_COLUMNS, F.lit("receipt").alias("kind"))
+    arrivals = line.unionByName(receipt, allowMissingColumns=True)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        kept = f"{checkpoint}/arrived"
+        layers.store_once(batch, f"{kept}/batch={batch_id}", ["kind"])
+        arrived = spark.read.schema(f"{batch.schema.toDDL()}, batch BIGINT").parquet(kept).where(F.col("batch") <= batch_id)
+        all_lines = arrived.where("kind = 'line'").select(*LINE_COLUMNS, "batch")
+        all_receipts = arrived.where("kind = 'receipt'").select("transaction_id", *RECEIPT_COLUMNS, "batch")
+        is_new = F.col("batch") == batch_id
+        matched = all_lines.where(is_new).drop("batch").join(all_receipts.drop("batch"), "transaction_id").unionByName(
+            all_lines.where(~is_new).drop("batch").join(all_receipts.where(is_new).drop("batch"), "transaction_id")
+        )
+        layers.store_once(matched.select(*LINE_COLUMNS, *RECEIPT_COLUMNS), f"{out_path}/batch={batch_id}")
+
+    query = arrivals.writeStream.foreachBatch(match).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
