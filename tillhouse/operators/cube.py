@@ -3,14 +3,45 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_start
 from tillhouse.operators.analytics import check_range
 
 SIDES = ("category", "store", "month")
+PLACE = ("category_id", "store_id", "month")
+
+
+def places() -> list[Column]:
+    """The place of a line at each of the eight levels; a side that is totalled is null.
+
+    The first bit from the left of ``totalled`` says that the category is totalled, and so on.
+    """
+    return [
+        F.struct(
+            F.lit(totalled).alias("totalled"),
+            *[F.when(F.lit(not totalled & (4 >> i)), F.col(column)).alias(column) for i, column in enumerate(PLACE)],
+        )
+        for totalled in range(8)
+    ]
+
+
+def count_ids(lines: DataFrame, column: str, name: str) -> DataFrame:
+    """How many different ids of ``column`` occur at each place, as ``name``.
+
+    The places of one id are gathered first. Then an id counts once per place, and
+    only the counts, of which there are as many as places, are kept in memory.
+    """
+    levels = [f"level_{i}" for i in range(8)]
+    per_id = (
+        lines.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(*[F.collect_set(place).alias(level) for level, place in zip(levels, places(), strict=True)])
+    )
+    return per_id.select(F.explode(F.concat(*levels)).alias("place")).groupBy("place").agg(F.count(F.lit(1)).alias(name))
 
 
 def sales_cube(
@@ -18,37 +49,41 @@ def sales_cube(
 ) -> DataFrame:
     """Units, sales, receipts and customers at every level, from single cells to the total.
 
-    Lines are first added up per receipt and category, so the eight levels are
-    made from fewer rows than there are lines. Receipts and customers are
-    counted distinctly at each level and need not add up.
+    Units and sales are added up per cell, and the levels are made from the
+    cells. Receipts and customers are counted distinctly at each level and need
+    not add up.
     """
     start, end = check_range(start, end)
     receipts = sales_transactions.where(F.col("transaction_date").between(F.lit(start), F.lit(end))).select(
         "transaction_id", "store_id", "customer_id", month_start("transaction_date").alias("month")
     )
     categories = products.dropDuplicates(["product_id"]).select("product_id", "category_id")
-    cells = (
+    lines = (
         sales_items.select("transaction_id", "product_id", "quantity", "line_total")
         .join(receipts, "transaction_id")
         .join(categories, "product_id", "left")
-        .groupBy("category_id", "store_id", "month", "transaction_id", "customer_id")
-        .agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("gross_sales"))
     )
-    # The first bit from the left says that the category is totalled, and so on.
-    totalled = F.grouping_id()
-    level = F.concat_ws("+", *[F.when(F.col("totalled").bitwiseAND(F.lit(4 >> i)) == 0, F.lit(side)) for i, side in enumerate(SIDES)])
+    cells = lines.groupBy(*PLACE).agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("gross_sales"))
+    parts = [
+        cells.select(F.explode(F.array(*places())).alias("place"), "units", "gross_sales"),
+        count_ids(lines, "transaction_id", "receipts"),
+        count_ids(lines, "customer_id", "customers"),
+    ]
+    level = F.concat_ws(
+        "+", *[F.when(F.col("place.totalled").bitwiseAND(F.lit(4 >> i)) == 0, F.lit(side)) for i, side in enumerate(SIDES)]
+    )
     return (
-        cells.cube("category_id", "store_id", "month")
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        .groupBy("place")
         .agg(
-            totalled.alias("totalled"),
             F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
             F.coalesce(F.sum("gross_sales"), F.lit(0)).cast("decimal(24,2)").alias("gross_sales"),
-            F.countDistinct("transaction_id").alias("receipts"),
-            F.countDistinct("customer_id").alias("customers"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("receipts", "customers")],
         )
         .select(
             F.when(level == "", F.lit("total")).otherwise(level).alias("level"),
-            "category_id", "store_id", "month", "units", "gross_sales", "receipts", "customers",
+            *[F.col(f"place.{column}").alias(column) for column in PLACE],
+            "units", "gross_sales", "receipts", "customers",
         )
     )
 
