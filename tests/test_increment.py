@@ -105,3 +105,14 @@ def test_rows_without_a_key_are_stored_once(spark):
     want = [("1", "b"), (None, "x"), (None, "y")]
     assert sorted(map(tuple, once.collect()), key=str) == sorted(want, key=str)
     assert sorted(map(tuple, merge_by_key(once, batch, "id", "n").collect()), key=str) == sorted(want, key=str)
+
+
+def test_only_later_batches_are_compared_with_stored_rows(spark, scratch_dir, monkeypatch):
+    compared, unseen = [], increment.unseen
+    monkeypatch.setattr(increment, "unseen", lambda rows, held, key: compared.append(key) or unseen(rows, held, key))
+    rows = batch(spark, [receipt(1, "2024-01-05")], [line(1, 1), line(1, 1)])
+    first = changes(increment.apply_batch(spark, scratch_dir, *rows))
+    assert compared == []
+    again = changes(increment.apply_batch(spark, scratch_dir, *rows))
+    assert compared[:2] == ["transaction_id", "item_id"]
+    assert {key: total for key, (total, _) in again.items()} == {key: total for key, (total, _) in first.items()}

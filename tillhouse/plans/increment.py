@@ -67,8 +67,14 @@ def apply_batch(
 
     receipts, returns = warehouse.fact_sales(sales_transactions), warehouse.fact_returns(sales_returns)
     old_receipts, old_lines = held("fact_sales", receipts), held(LINES, sales_items)
-    new_receipts = staged(unseen(receipts, old_receipts, "transaction_id"), "fact_sales")
-    new_lines = staged(unseen(sales_items, old_lines, "item_id"), LINES)
+    known = {row.table_name for row in before}
+
+    def added(batch: DataFrame, old: DataFrame, name: str, key: str) -> DataFrame:
+        """The new rows, stored; the first batch has nothing to be compared with."""
+        return staged(unseen(batch, old, key) if name in known else batch, name)
+
+    new_receipts = added(receipts, old_receipts, "fact_sales", "transaction_id")
+    new_lines = added(sales_items, old_lines, LINES, "item_id")
     new = {
         "fact_sales": new_receipts,
         "fact_sales_item": staged(
@@ -77,7 +83,7 @@ def apply_batch(
             ),
             "fact_sales_item",
         ),
-        "fact_returns": staged(unseen(returns, held("fact_returns", returns), "return_id"), "fact_returns"),
+        "fact_returns": added(returns, held("fact_returns", returns), "fact_returns", "return_id"),
     }
     after = {(row.table_name, row.month, row.folder): row for row in before}
     for name, rows in new.items():
