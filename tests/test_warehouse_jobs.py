@@ -123,3 +123,16 @@ def test_report_text(spark):
     df = spark.createDataFrame([(1, 1234.5, None)], "row_count long, net_amount double, note string")
     got = report.format_results(df)
     assert got.columns == ["row count", "net amount", "note"] and tuple(got.first()) == ("1", "1,234.50", "-")
+
+
+def test_lines_take_the_keys_that_their_receipts_have(spark):
+    lines = spark.createDataFrame(
+        [("5", "1", "p", 1, 2, 2), ("6", "1", "x", 1, 3, 3), ("7", "9", "p", 1, 2, 2)],
+        "item_id string, transaction_id string, product_id string, quantity int, unit_price int, line_total int",
+    )
+    receipts = spark.createDataFrame(
+        [("1", 20240105, 4, None)], "transaction_id string, date_key int, store_key bigint, customer_key bigint"
+    )
+    found = star.lines_of_keyed_receipts(lines, receipts, spark.createDataFrame([("p",)], "product_id string"))
+    kept = found.select("sales_item_key", "date_key", "store_key", "customer_key", F.col("product_key").isNull())
+    assert sorted(map(tuple, kept.collect())) == [(5, 20240105, 4, None, False), (6, 20240105, 4, None, True)]

@@ -194,23 +194,31 @@ def star_fact_sales_item(
 ) -> DataFrame:
     """Keyed lines with the receipt's date, store and customer keys and the product key."""
     # Customers are looked up on the receipts, of which there are fewer than lines.
-    headers = with_existence(
-        sales_transactions.select(
-            "transaction_id", "transaction_date", F.col("store_id").alias("_store"), F.col("customer_id").alias("_cust")
-        ),
-        "_cust", _customer_ids(dim_customer), "_cust_ok",
+    receipts = with_existence(
+        sales_transactions.select("transaction_id", "transaction_date", "store_id", "customer_id"),
+        "customer_id", _customer_ids(dim_customer), "_cust_ok",
+    ).select(
+        "transaction_id",
+        date_key("transaction_date").alias("date_key"),
+        lookup_key("store_id").alias("store_key"),
+        F.when(F.col("_cust_ok"), lookup_key("customer_id")).alias("customer_key"),
     )
+    return lines_of_keyed_receipts(sales_items, receipts, dim_product)
+
+
+def lines_of_keyed_receipts(sales_items: DataFrame, receipts: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """As ``star_fact_sales_item``, for receipts that have their keys already, as in ``star_fact_sales``."""
     lines = sales_items.select(
         "item_id", "transaction_id", "product_id", "quantity", "unit_price", "line_total"
-    ).join(headers, "transaction_id", "inner")
+    ).join(receipts.select("transaction_id", "date_key", "store_key", "customer_key"), "transaction_id", "inner")
     lines = with_existence(lines, "product_id", _product_ids(dim_product), "_prod_ok")
     return lines.select(
         surrogate_key("item_id").alias("sales_item_key"),
         "item_id",
         "transaction_id",
-        date_key("transaction_date").alias("date_key"),
-        lookup_key("_store").alias("store_key"),
-        F.when(F.col("_cust_ok"), lookup_key("_cust")).alias("customer_key"),
+        "date_key",
+        "store_key",
+        "customer_key",
         F.when(F.col("_prod_ok"), lookup_key("product_id")).alias("product_key"),
         "quantity",
         "unit_price",

@@ -76,13 +76,13 @@ def build_star_schema(spark: SparkSession, cleaned: dict[str, DataFrame], lake_d
         counts[name] = layers.write_table(df, loc(name))
     stored_customer = layers.read_stored(spark, loc("star_dim_customer"))
     stored_product = layers.read_stored(spark, loc("star_dim_product"))
+    counts["star_fact_sales"] = layers.write_table(
+        star.star_fact_sales(cleaned["sales_transactions"], cleaned["sales_items"], stored_customer), loc("star_fact_sales")
+    )
+    # The receipts have their keys by now, so lines take them from there.
+    stored_sales = layers.read_stored(spark, loc("star_fact_sales"))
     facts = {
-        "star_fact_sales": star.star_fact_sales(
-            cleaned["sales_transactions"], cleaned["sales_items"], stored_customer
-        ),
-        "star_fact_sales_item": star.star_fact_sales_item(
-            cleaned["sales_items"], cleaned["sales_transactions"], stored_customer, stored_product
-        ),
+        "star_fact_sales_item": star.lines_of_keyed_receipts(cleaned["sales_items"], stored_sales, stored_product),
         "star_fact_returns": star.star_fact_returns(cleaned["sales_returns"], stored_customer, stored_product),
     }
     for name, df in facts.items():
