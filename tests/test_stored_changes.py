@@ -128,3 +128,21 @@ def test_segments_of_few_or_no_customers(spark):
         totals = segments.customer_totals(spark.createDataFrame(rows, schema), day, day)
         got = segments.assign_segments(totals, segments.find_centres(totals, day), day).collect()
         assert {r["segment"] for r in got} == found
+
+
+def test_whole_rows_are_joined_once_however_many_references_they_have(spark):
+    # Made-up lines: a sound one, one without a receipt and product, two with the same id.
+    columns = "item_id string, transaction_id string, product_id string, quantity bigint, unit_price decimal(12,2), line_total decimal(14,2)"
+    two = Decimal(2)
+    lines = spark.createDataFrame(
+        [("1", "1", "p", 1, two, two), ("2", "8", "x", 1, two, two), ("3", "1", "p", 1, two, two), ("3", "8", "p", 1, two, two)], columns
+    )
+    parents = {
+        "sales_transactions": spark.createDataFrame([("1",)], "transaction_id string"),
+        "products": spark.createDataFrame([("p",)], "product_id string"),
+    }
+    tagged = quarantined_load.tag_rows(lines, "sales_items", parents)
+    assert sorted((r.item_id, r.reason or "", r.row_count) for r in tagged.collect()) == [
+        ("1", "", 1), ("2", "orphan", 1), ("3", "conflict", 1), ("3", "conflict", 1)
+    ]
+    assert tagged._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1

@@ -9,6 +9,7 @@ Nothing is loaded until the sound rows of all tables have passed the gate.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,24 +34,28 @@ def tag_rows(table: DataFrame, name: str, loaded: Mapping[str, DataFrame]) -> Da
     """
     key = TABLES[name].key
     rows = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("row_count"))
-    disputed = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("disputed_key")).count().where("count > 1")
-    tagged = rows.join(disputed.drop("count"), F.col(key) == F.col("disputed_key"), "left")
-
-    broken = F.when(F.lit(False), F.lit(""))
-    if name == "sales_items":
-        broken = F.when(line_total_mismatch(F.col("quantity"), F.col("unit_price"), F.col("line_total")), "line_total")
-    for i, reference in enumerate(r for r in REFERENCES if r.child == name):
+    marks = [rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key, F.lit("conflict").alias("mark"))]
+    for reference in (r for r in REFERENCES if r.child == name):
         # Only the references without a parent are joined, and each counts once, however many rows hold it.
-        parent = loaded[reference.parent].select(F.col(TABLES[reference.parent].key).alias(f"orphan_{i}"))
-        named = table.select(F.col(reference.column).alias(f"orphan_{i}")).where(F.col(f"orphan_{i}").isNotNull()).distinct()
-        orphans = named.join(parent, f"orphan_{i}", "left_anti")
-        tagged = tagged.join(orphans, F.col(reference.column) == F.col(f"orphan_{i}"), "left")
-        broken = broken.when(F.col(f"orphan_{i}").isNotNull(), "orphan")
+        parent = loaded[reference.parent].select(F.col(TABLES[reference.parent].key).alias("missing"))
+        named = table.select(F.col(reference.column).alias("missing")).where(F.col("missing").isNotNull()).distinct()
+        orphans = named.join(parent, "missing", "left_anti")
+        held = table.select(key, F.col(reference.column).alias("missing")).where(F.col(key).isNotNull())
+        marks.append(held.join(orphans, "missing").select(key, F.lit("orphan").alias("mark")))
+    # Rows that share a key are equal unless they are in conflict, so one mark per key tells all. Whole rows
+    # are joined once, to the marks; "conflict" comes first, in the alphabet as among the reasons.
+    marked = reduce(DataFrame.unionByName, marks).groupBy(F.col(key).alias("marked_key")).agg(F.min("mark").alias("mark"))
+    tagged = rows.join(marked, F.col(key) == F.col("marked_key"), "left")
+
+    broken = F.when(F.col("mark") == "orphan", "orphan")
+    if name == "sales_items":
+        mismatch = line_total_mismatch(F.col("quantity"), F.col("unit_price"), F.col("line_total"))
+        broken = F.when(mismatch, "line_total").otherwise(broken)
 
     def part(reason, count):
         return F.struct(reason.alias("reason"), count.cast("bigint").alias("row_count"))
 
-    whole = F.when(F.col(key).isNull(), "null_key").when(F.col("disputed_key").isNotNull(), "conflict")
+    whole = F.when(F.col(key).isNull(), "null_key").when(F.col("mark") == "conflict", "conflict")
     parts = F.when(whole.isNotNull(), F.array(part(whole, F.col("row_count")))).otherwise(
         F.array(part(broken, F.lit(1)), part(F.lit("copy"), F.col("row_count") - 1))
     )
