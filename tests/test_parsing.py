@@ -12,6 +12,7 @@ from tillhouse.functions import (
     parse_money,
     week_of_year_sunday,
 )
+from tillhouse.functions.parsing import integer_text, is_integer_text
 from tillhouse.operators.clean import clean_table, normalize_ids
 
 
@@ -87,3 +88,20 @@ def test_clean_keeps_rows_and_is_idempotent(spark):
     assert r["transaction_id"] == "2" and r["transaction_date"] is None and r["payment_method"] is None
     assert r["transaction_time"] == "0 days 09:00:00"
     assert once.collect()[0]["payment_method"] == " Card"
+
+
+def test_integers_in_usual_spelling_are_found_without_a_regex(spark):
+    spelled = ["7", "-7", "0", "+7", "007", "-0", "7.0", " 7", "7.5", "x", "", None, "99999999999999999999"]
+    df = spark.createDataFrame([(v,) for v in spelled], "v string")
+    rows = df.select(is_integer_text("v"), integer_text("v", keep_minus=True), integer_text("v", keep_minus=False)).collect()
+    assert [r[0] for r in rows] == [True] * 3 + [False] * 10
+    assert [r[1] for r in rows] == ["7", "-7", "0", "7", "7", "0", "7", "7", None, None, None, None, "99999999999999999999"]
+    assert [r[2] for r in rows] == ["7", "7", "0", "7", "7", "0", "7", "7", None, None, None, None, "99999999999999999999"]
+
+
+def test_money_that_is_stored_in_cents_is_not_rounded_again(spark):
+    df = spark.sql("SELECT '1' AS item_id, 1.25BD AS unit_price, 123456789012.50BD AS line_total")
+    again = clean_table(df, "sales_items")
+    assert again.select("unit_price", "line_total").first() == (Decimal("1.25"), Decimal("123456789012.50"))
+    assert again.schema["line_total"].dataType.simpleString() == "decimal(14,2)"
+    assert "decimal(38,18)" not in again._jdf.queryExecution().analyzed().toString().lower()
