@@ -34,6 +34,21 @@ def test_orphans_skip_nulls_and_count_repeats(spark):
     assert rows[0]["violations"] == 2
 
 
+def test_ids_of_lines_are_counted_in_slices(spark):
+    ids = spark.range(1000).selectExpr("IF(id % 10 = 0, NULL, CAST(id AS string)) AS _k")
+    sizes = [part.where("_k IS NOT NULL").count() for part in checks.in_slices(ids, 4)]
+    assert sum(part.count() for part in checks.in_slices(ids, 4)) == 1000
+    assert sum(sizes) == 900 and max(sizes) < 300
+    # made-up lines: 40 ids, each twice, and two rows without an id
+    tables = empty_tables(spark)
+    lines = [(k, "1", "1", 1, None, None) for k in [*map(str, range(40)), *map(str, range(40)), None, None]]
+    tables["sales_items"] = frame(spark, "sales_items", lines)
+    report = checks.key_and_reference_checks(tables, ["sales_items"])
+    assert "xxhash64" in report._jdf.queryExecution().analyzed().toString()
+    found = {r["check"]: r["violations"] for r in report.collect()}
+    assert found == {"pk_null": 2, "pk_duplicate": 41, "fk_orphan": 0}
+
+
 def test_line_totals(spark):
     rows = [
         ("1", "1", "1", 2, Decimal("5"), Decimal("10")),

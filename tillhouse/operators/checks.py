@@ -147,6 +147,18 @@ def check_pk_duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 # ------------------------------------------------------------ references
 
+# Receipts and lines have nearly as many ids as rows, so a task that counts them
+# keeps one entry per row it reads. Their ids are dealt into this many slices by
+# hash, and a task counts the ids of one slice only.
+ID_SLICES = {"sales_transactions": 4, "sales_items": 4}
+
+
+def in_slices(ids: DataFrame, count: int) -> list[DataFrame]:
+    """Rows by the hash of their column ``_k``; together the slices hold each row once."""
+    if count == 1:
+        return [ids]
+    return [ids.where(F.pmod(F.xxhash64("_k"), F.lit(count)) == i) for i in range(count)]
+
 
 def key_and_reference_checks(tables: Mapping[str, DataFrame], names=SOURCE_TABLES) -> DataFrame:
     """``pk_null``, ``pk_duplicate`` and ``fk_orphan`` for each table's key and all references to it.
@@ -154,6 +166,8 @@ def key_and_reference_checks(tables: Mapping[str, DataFrame], names=SOURCE_TABLE
     The key's own rows and the referring rows are counted per key value in
     one partial aggregate. A value with referring rows but none of its own is
     an orphan, so no join is needed and a hot key costs one row per task.
+    Each slice of a large table's ids has tasks of its own, which bounds the
+    memory of one task.
     """
     frames = []
     for name in names:
@@ -163,7 +177,8 @@ def key_and_reference_checks(tables: Mapping[str, DataFrame], names=SOURCE_TABLE
         for i, r in enumerate(references, 1):
             child = tables[r.child].select(F.col(r.column).alias("_k"), F.lit(i).alias("_side"))
             sides.append(child.where(F.col("_k").isNotNull()))
-        counts = _union(sides).groupBy("_k").agg(
+        slices = [part for side in sides for part in in_slices(side, ID_SLICES.get(name, 1))]
+        counts = _union(slices).groupBy("_k").agg(
             *[F.count_if(F.col("_side") == i).alias(f"_n{i}") for i in range(len(sides))]
         )
         rows = [
