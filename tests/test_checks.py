@@ -49,6 +49,20 @@ def test_ids_of_lines_are_counted_in_slices(spark):
     assert found == {"pk_null": 2, "pk_duplicate": 41, "fk_orphan": 0}
 
 
+def test_each_slice_of_ids_is_shuffled_on_its_own(spark):
+    # made-up receipts 0 to 19, the first one twice, and lines that name receipts 0 to 29
+    tables = empty_tables(spark)
+    receipts = [(str(i), *[None] * (len(TABLES["sales_transactions"].columns) - 1)) for i in [0, *range(20)]]
+    tables["sales_transactions"] = frame(spark, "sales_transactions", receipts)
+    tables["sales_items"] = frame(spark, "sales_items", [(str(i), str(i % 30), "1", 1, None, None) for i in range(60)])
+    report = checks.key_and_reference_checks(tables, ["sales_transactions"])
+    assert report._jdf.queryExecution().analyzed().toString().count("Aggregate [_k#") == 4
+    found = {(r["check"], r["table_name"]): r["violations"] for r in report.collect()}
+    assert found.pop(("fk_orphan", "sales_items")) == 20
+    assert found.pop(("pk_duplicate", "sales_transactions")) == 1
+    assert set(found.values()) == {0}
+
+
 def test_line_totals(spark):
     rows = [
         ("1", "1", "1", 2, Decimal("5"), Decimal("10")),

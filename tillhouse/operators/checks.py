@@ -10,7 +10,7 @@ per task before anything crosses the network.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,7 +70,7 @@ def _row(check: str, table: str, column: str, violations: Column) -> list[Column
     ]
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -148,7 +148,7 @@ def check_pk_duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------------ references
 
 # Receipts and lines have nearly as many ids as rows, so a task that counts them
-# keeps one entry per row it reads. Their ids are dealt into this many slices by
+# keeps one entry per row it gets. Their ids are dealt into this many slices by
 # hash, and a task counts the ids of one slice only.
 ID_SLICES = {"sales_transactions": 4, "sales_items": 4}
 
@@ -166,8 +166,9 @@ def key_and_reference_checks(tables: Mapping[str, DataFrame], names=SOURCE_TABLE
     The key's own rows and the referring rows are counted per key value in
     one partial aggregate. A value with referring rows but none of its own is
     an orphan, so no join is needed and a hot key costs one row per task.
-    Each slice of a large table's ids has tasks of its own, which bounds the
-    memory of one task.
+    Each slice of a large table's ids is counted and shuffled on its own, which
+    bounds the memory of the tasks on both sides of the shuffle; only the sums
+    of the slices meet.
     """
     frames = []
     for name in names:
@@ -177,10 +178,6 @@ def key_and_reference_checks(tables: Mapping[str, DataFrame], names=SOURCE_TABLE
         for i, r in enumerate(references, 1):
             child = tables[r.child].select(F.col(r.column).alias("_k"), F.lit(i).alias("_side"))
             sides.append(child.where(F.col("_k").isNotNull()))
-        slices = [part for side in sides for part in in_slices(side, ID_SLICES.get(name, 1))]
-        counts = _union(slices).groupBy("_k").agg(
-            *[F.count_if(F.col("_side") == i).alias(f"_n{i}") for i in range(len(sides))]
-        )
         rows = [
             ("pk_null", name, key, F.sum(F.when(F.col("_k").isNull(), F.col("_n0")).otherwise(0))),
             ("pk_duplicate", name, key, F.sum(F.greatest(F.col("_n0") - 1, F.lit(0)))),
@@ -188,7 +185,14 @@ def key_and_reference_checks(tables: Mapping[str, DataFrame], names=SOURCE_TABLE
         for i, r in enumerate(references, 1):
             orphans = F.sum(F.when(F.col("_n0") == 0, F.col(f"_n{i}")).otherwise(0))
             rows.append(("fk_orphan", r.child, r.column, orphans))
-        frames.append(_rows_from_one_agg(counts, rows))
+        sums = []
+        for parts in zip(*[in_slices(side, ID_SLICES.get(name, 1)) for side in sides]):
+            counts = _union(parts).groupBy("_k").agg(
+                *[F.count_if(F.col("_side") == i).alias(f"_n{i}") for i in range(len(sides))]
+            )
+            sums.append(counts.agg(*[v.alias(f"_v{i}") for i, (_, _, _, v) in enumerate(rows)]))
+        totals = [(check, table, column, F.sum(f"_v{i}")) for i, (check, table, column, _) in enumerate(rows)]
+        frames.append(_rows_from_one_agg(_union(sums), totals))
     return _union(frames)
 
 
